@@ -27,6 +27,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     # aggregation after 128 keys per task, which every composite exceeds.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
