@@ -3,10 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ..operators import split as P
 from ..operators import trainlog as L
+from ..session import work_path
 from ..sources import tables as S
+from ..sources.storage import VersionedTable
+
+METRICS_TABLE = T.StructType([
+    T.StructField("run", T.StringType()),
+    T.StructField("stage", T.StringType()),
+    T.StructField("epoch", T.IntegerType()),
+    T.StructField("step", T.LongType()),
+    T.StructField("metric", T.StringType()),
+    T.StructField("batch_size", T.IntegerType()),
+    T.StructField("value", T.DoubleType()),
+])
 
 
 def run_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +41,23 @@ def run_chip_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.training_batches(S.read_label_masks(spark, data_dir))
+
+
+def upsert_train_log(spark: SparkSession, log: DataFrame, table_root: str) -> DataFrame:
+    """Idempotently upsert log rows into the metrics table at ``table_root``; returns the current table.
+
+    The merged snapshot is committed only when it differs from the current one,
+    so merging the same rows again leaves the table (and its version) unchanged.
+    A stop before the commit leaves the previous snapshot in place.
+    """
+    table = VersionedTable(spark, table_root, METRICS_TABLE)
+    current = table.read()
+    merged = L.merge_log_rows(current, log)
+    if current is None or merged.exceptAll(current).limit(1).count() > 0:
+        table.commit(merged)
+    return table.read()
+
+
+def run_merge_train_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the training log into a fresh metrics table keyed by run, stage, epoch, step and metric."""
+    return upsert_train_log(spark, S.read_train_log(spark, data_dir), work_path(spark, "metrics"))
