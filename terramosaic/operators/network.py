@@ -1,0 +1,148 @@
+"""A per-pixel 1-D convolutional network over composite series, scored in Arrow batches.
+
+Architecture (input: band-major series ``Xt[band][t]``, 10 x 13):
+
+1. band normalisation ``(x - mean_b) * scale_b`` with statistics computed over
+   the composite table (:func:`terramosaic.operators.composite.band_normalise_stats`);
+2. depthwise temporal convolution, kernel 3, stride 1, zero padding 1, with a
+   fixed filter bank per band (smoothing ``(0.25, 0.5, 0.25)`` and slope
+   ``(-0.5, 0, 0.5)``) plus bias, then ReLU;
+3. max pooling over time, kernel = stride = 2 (13 steps -> 6, the last dropped);
+4. a dense layer from the flattened ``channels x 6`` features to class logits.
+
+The dense head is the trained part: it is fitted with Spark ML's
+distributed multinomial logistic regression on the pooled features.  The
+forward pass runs in ``mapInPandas`` on whole Arrow batches with NumPy
+``einsum``; the network's weights are a few kilobytes and travel with the task
+closure.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..config import N_BINS, N_CLASSES
+from .composite import PIXEL_KEYS
+from .series import SERIES, flat_time_major
+
+SMOOTH = (0.25, 0.5, 0.25)
+SLOPE = (-0.5, 0.0, 0.5)
+
+
+def filter_bank(n_bands: int, kernels: tuple[tuple[float, ...], ...] = (SMOOTH, SLOPE)) -> np.ndarray:
+    """Depthwise conv weights ``[channels, bands, taps]``: every kernel applied to every band separately."""
+    k = len(kernels[0])
+    w = np.zeros((n_bands * len(kernels), n_bands, k))
+    for b in range(n_bands):
+        for j, kern in enumerate(kernels):
+            w[b * len(kernels) + j, b, :] = kern
+    return w
+
+
+@dataclass(frozen=True)
+class ConvNet:
+    mean: np.ndarray          # [bands]
+    scale: np.ndarray         # [bands]
+    conv_w: np.ndarray        # [channels, bands, taps]
+    conv_b: np.ndarray        # [channels]
+    head_w: np.ndarray | None = None   # [classes, channels * pooled steps]
+    head_b: np.ndarray | None = None   # [classes]
+    pool: int = 2
+
+    @property
+    def n_features(self) -> int:
+        return self.conv_w.shape[0] * (N_BINS // self.pool)
+
+    def features(self, xt: np.ndarray) -> np.ndarray:
+        """Pooled conv features ``[n, channels * steps // pool]`` of band-major input ``[n, bands, steps]``."""
+        z = (xt - self.mean[None, :, None]) * self.scale[None, :, None]
+        taps = self.conv_w.shape[2]
+        pad = taps // 2
+        zp = np.pad(z, ((0, 0), (0, 0), (pad, pad)))
+        steps = z.shape[2]
+        windows = np.stack([zp[:, :, k:k + steps] for k in range(taps)], axis=-1)  # [n, bands, steps, taps]
+        conv = np.einsum("nbtk,cbk->nct", windows, self.conv_w) + self.conv_b[None, :, None]
+        act = np.maximum(conv, 0.0)
+        n_out = steps // self.pool
+        pooled = act[:, :, :n_out * self.pool].reshape(act.shape[0], act.shape[1], n_out, self.pool).max(axis=-1)
+        return pooled.reshape(pooled.shape[0], -1)
+
+    def logits(self, xt: np.ndarray) -> np.ndarray:
+        if self.head_w is None:
+            raise ValueError("network head is not trained")
+        return self.features(xt) @ self.head_w.T + self.head_b[None, :]
+
+    def with_head(self, head_w: np.ndarray, head_b: np.ndarray) -> "ConvNet":
+        return replace(self, head_w=head_w, head_b=head_b)
+
+
+def init_network(mean: np.ndarray, scale: np.ndarray) -> ConvNet:
+    w = filter_bank(len(mean))
+    return ConvNet(mean=np.asarray(mean, float), scale=np.asarray(scale, float), conv_w=w,
+                   conv_b=np.zeros(w.shape[0]))
+
+
+def _batch_input(pdf: pd.DataFrame, n_bands: int) -> np.ndarray:
+    flat = np.stack(pdf["_flat"].to_numpy()).astype(np.float64)         # [n, steps * bands], time-major
+    return flat.reshape(len(pdf), -1, n_bands).transpose(0, 2, 1)       # [n, bands, steps]
+
+
+def _with_flat(series: DataFrame) -> DataFrame:
+    return series.select(*PIXEL_KEYS, flat_time_major(F.col(SERIES)).alias("_flat"))
+
+
+FEATURES_OUT = T.StructType([
+    T.StructField("chip_id", T.StringType()), T.StructField("y", T.IntegerType()),
+    T.StructField("x", T.IntegerType()), T.StructField("features", T.ArrayType(T.DoubleType())),
+])
+
+SCORES_OUT = T.StructType([
+    T.StructField("chip_id", T.StringType()), T.StructField("y", T.IntegerType()),
+    T.StructField("x", T.IntegerType()), T.StructField("logits", T.ArrayType(T.FloatType())),
+    T.StructField("pred_id", T.IntegerType()),
+])
+
+
+def conv_features(series: DataFrame, net: ConvNet) -> DataFrame:
+    """Pooled conv features of every pixel series (input of the dense head)."""
+    n_bands = net.conv_w.shape[1]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            feats = net.features(_batch_input(pdf, n_bands)) if len(pdf) else np.zeros((0, net.n_features))
+            yield pd.DataFrame({"chip_id": pdf["chip_id"], "y": pdf["y"], "x": pdf["x"], "features": list(feats)})
+
+    return _with_flat(series).mapInPandas(run, FEATURES_OUT)
+
+
+def score_series(series: DataFrame, net: ConvNet) -> DataFrame:
+    """Logits and predicted class (lowest id on ties) of every pixel series."""
+    n_bands = net.conv_w.shape[1]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            lg = net.logits(_batch_input(pdf, n_bands))
+            yield pd.DataFrame({"chip_id": pdf["chip_id"], "y": pdf["y"], "x": pdf["x"],
+                                "logits": list(lg.astype(np.float32)), "pred_id": lg.argmax(axis=1).astype(np.int32)})
+
+    return _with_flat(series).mapInPandas(run, SCORES_OUT)
+
+
+def head_from_logistic(model, n_features: int, n_classes: int = N_CLASSES) -> tuple[np.ndarray, np.ndarray]:
+    """Dense-head weights from a fitted multinomial LogisticRegressionModel (absent classes never win)."""
+    coef = model.coefficientMatrix.toArray()
+    icpt = model.interceptVector.toArray()
+    w = np.zeros((n_classes, n_features))
+    b = np.full(n_classes, -1e9)
+    w[:coef.shape[0]] = coef
+    b[:icpt.shape[0]] = icpt
+    return w, b
