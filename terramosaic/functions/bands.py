@@ -46,8 +46,12 @@ def floor_int(c: Column) -> Column:
 
 
 def stretch_8bit(c: Column, top: float = 3000.0) -> Column:
-    """Linear 0..top -> 0..255 stretch, clipped and rounded down; NULL stays NULL."""
-    return F.floor(F.least(F.lit(255.0), F.greatest(F.lit(0.0), F.lit(255.0) * c / F.lit(top)))).cast("int")
+    """Linear 0..top -> 0..255 stretch, clipped and rounded down; NULL stays NULL.
+
+    ``least``/``greatest`` skip NULL arguments, so the NULL case is kept explicitly.
+    """
+    stretched = F.floor(F.least(F.lit(255.0), F.greatest(F.lit(0.0), F.lit(255.0) * c / F.lit(top)))).cast("int")
+    return F.when(c.isNotNull(), stretched)
 
 
 def band_array(bands: tuple[str, ...] = BANDS) -> Column:

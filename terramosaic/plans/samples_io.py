@@ -42,3 +42,28 @@ def run_best_scene_per_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least cloudy Sentinel-2 scene per sample, written as a table and read back."""
     best = Z.best_scene_per_sample(S.read_samples_table(spark, data_dir), S.read_scenes(spark, data_dir))
     return write_table(best, work_path(spark, "best_scene_per_sample"))
+
+
+def samples_geojson(samples: DataFrame, sample_labels: DataFrame) -> DataFrame:
+    """One GeoJSON Point feature per labelled-sample row: uid, feature (JSON text)."""
+    from ..operators.samples import labelled_samples
+    from ..sources.geojson import feature_json, point_geometry
+    rows = labelled_samples(samples, sample_labels)
+    props = F.struct("uid", "date", "region", "severity")
+    return rows.select("uid", feature_json(point_geometry("longitude", "latitude"), props).alias("feature"))
+
+
+def run_samples_to_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled samples as GeoJSON point features, also written as one FeatureCollection file."""
+    from ..sources.geojson import write_feature_collections
+    feats = samples_geojson(S.read_samples_table(spark, data_dir), S.read_sample_labels(spark, data_dir))
+    write_feature_collections(feats, work_path(spark, "samples-geojson"))
+    return feats
+
+
+def run_features_geojson_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label polygons written as GeoJSON and read back with an explicit schema."""
+    from ..sources.geojson import label_features_to_geojson, read_label_features, write_feature_collections
+    path = work_path(spark, "features-geojson")
+    write_feature_collections(label_features_to_geojson(S.read_features(spark, data_dir)), path)
+    return read_label_features(spark, path)
