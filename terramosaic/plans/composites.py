@@ -91,9 +91,9 @@ steps AS (
          ELSE [c.b02, c.b03, c.b04, c.b05, c.b06, c.b07, c.b08, c.b8a, c.b11, c.b12] END AS vals
   FROM spine s LEFT JOIN cloudfree c USING (chip_id, y, x, bin)
 ),
-cube AS (SELECT chip_id, y, x, list(vals ORDER BY bin) AS "X" FROM steps GROUP BY chip_id, y, x)"""
+cube AS (SELECT chip_id, y, x, list(vals ORDER BY bin) AS series FROM steps GROUP BY chip_id, y, x)"""
 
-COMPOSITE_CUBE_SQL = f"WITH {CUBE_CTE}\nSELECT * FROM cube"
+COMPOSITE_CUBE_SQL = f'WITH {CUBE_CTE}\nSELECT chip_id, y, x, series AS "X" FROM cube'
 
 
 def run_cloudfree_composite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import series as R
-from .composites import composite_series
+from .composites import CUBE_CTE, composite_series
+
+_BAND_LIST_SQL = "['b02', 'b03', 'b04', 'b05', 'b06', 'b07', 'b08', 'b8a', 'b11', 'b12']"
+
+# Reference SQL (DuckDB) of the series jobs, built on the cube definition.
+MODEL_INPUT_SQL = f"""WITH {CUBE_CTE}
+SELECT chip_id, y, x,
+  list_transform(range(1, 11), lambda b: list_transform(range(1, 14), lambda t: CAST(coalesce(series[t][b], 0) AS FLOAT))) AS "Xt",
+  list_transform(flatten(series), lambda v: CAST(coalesce(v, 0) AS FLOAT)) AS flat
+FROM cube"""
+
+SERIES_LONG_FORM_SQL = f"""WITH {CUBE_CTE},
+bins_ AS (SELECT chip_id, y, x, CAST(t - 1 AS INTEGER) AS bin, series[t] AS vals FROM cube, range(1, 14) r(t))
+SELECT chip_id, y, x, bin, {_BAND_LIST_SQL}[b] AS band, vals[b] AS value FROM bins_, range(1, 11) q(b)"""
+
+_BAND_ROWS_SQL = f"""band_rows AS (
+  SELECT chip_id, y, x, {_BAND_LIST_SQL}[b] AS band, list_transform(series, lambda step: step[b]) AS v
+  FROM cube, range(1, 11) q(b)
+)"""
+
+CONV1D_TIME_SQL = f"""WITH {CUBE_CTE}, {_BAND_ROWS_SQL}
+SELECT chip_id, y, x, band, list_transform(range(1, 14), lambda t:
+  0.25 * coalesce(CASE WHEN t > 1 THEN v[t - 1] END, 0)
+  + 0.5 * coalesce(v[t], 0)
+  + 0.25 * coalesce(CASE WHEN t < 13 THEN v[t + 1] END, 0)) :: DOUBLE[] AS out
+FROM band_rows"""
+
+MAX_POOL_TIME_SQL = f"""WITH {CUBE_CTE}, {_BAND_ROWS_SQL}
+SELECT chip_id, y, x, band,
+  list_transform(range(0, 6), lambda i: CAST(greatest(v[2 * i + 1], v[2 * i + 2]) AS INTEGER)) AS pooled
+FROM band_rows"""
 
 
 def run_model_input(spark: SparkSession, data_dir: str) -> DataFrame:

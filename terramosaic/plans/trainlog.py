@@ -11,6 +11,39 @@ from ..session import work_path
 from ..sources import tables as S
 from ..sources.storage import VersionedTable
 
+# Reference SQL (DuckDB) of the training-log jobs.
+_EPOCH_CTE = """d AS (SELECT DISTINCT * FROM train_log),
+em AS (SELECT run, stage, epoch, metric, count(*) AS n_batches, max(step) AS last_step,
+         sum(value * batch_size) / sum(batch_size) AS value FROM d GROUP BY run, stage, epoch, metric)"""
+
+EPOCH_METRICS_SQL = f"""WITH {_EPOCH_CTE}
+SELECT run, stage, epoch, metric, CAST(n_batches AS BIGINT) AS n_batches, last_step, value FROM em"""
+
+BEST_RUNS_SQL = f"""WITH {_EPOCH_CTE},
+vs AS (SELECT run, epoch, max(step) AS last_step FROM d WHERE stage = 'val' GROUP BY run, epoch),
+ranked AS (
+  SELECT em.run, em.epoch, vs.last_step, em.value,
+    row_number() OVER (PARTITION BY em.run ORDER BY em.value DESC, em.epoch) AS rk
+  FROM em JOIN vs ON vs.run = em.run AND vs.epoch = em.epoch
+  WHERE em.stage = 'val' AND em.metric = 'f1' AND NOT isnan(em.value)
+)
+SELECT run, CAST(rk AS INTEGER) AS rank, epoch, last_step, value AS val_f1 FROM ranked WHERE rk <= 2"""
+
+RUN_SUMMARY_SQL = f"""WITH {_EPOCH_CTE},
+base AS (SELECT run, count(DISTINCT epoch) AS n_epochs, max(step) AS max_step, max(epoch) AS last_epoch,
+           count(*) FILTER (WHERE isnan(value)) AS nan_rows FROM d GROUP BY run),
+best AS (SELECT run, value, epoch FROM (
+  SELECT *, row_number() OVER (PARTITION BY run ORDER BY value DESC, epoch) AS rk FROM em
+  WHERE stage = 'val' AND metric = 'f1' AND NOT isnan(value)) WHERE rk = 1)
+SELECT base.run, CAST(n_epochs AS BIGINT) AS n_epochs, max_step, best.value AS best_val_f1, best.epoch AS best_epoch,
+  tl.value AS last_train_loss, vl.value AS last_val_loss, CAST(nan_rows AS BIGINT) AS nan_rows
+FROM base LEFT JOIN best ON best.run = base.run
+LEFT JOIN em tl ON tl.run = base.run AND tl.epoch = base.last_epoch AND tl.stage = 'train' AND tl.metric = 'loss'
+LEFT JOIN em vl ON vl.run = base.run AND vl.epoch = base.last_epoch AND vl.stage = 'val' AND vl.metric = 'loss'"""
+
+MERGE_TRAIN_LOG_SQL = """SELECT run, stage, epoch, step, metric, arg_max(batch_size, value) AS batch_size, max(value) AS value
+FROM train_log GROUP BY run, stage, epoch, step, metric"""
+
 METRICS_TABLE = T.StructType([
     T.StructField("run", T.StringType()),
     T.StructField("stage", T.StringType()),
