@@ -13,6 +13,35 @@ from ..sources import tables as S
 from ..sources.storage import write_table
 
 
+# Reference SQL (DuckDB).
+_PRED_SQL = "CAST(list_position(logits, list_max(logits)) - 1 AS INTEGER)"
+
+CONNECTED_PATCHES_SQL = f"""WITH RECURSIVE p AS (SELECT chip_id, y, x, {_PRED_SQL} AS class_id FROM pixel_scores),
+e AS (
+  SELECT a.chip_id, a.y AS ay, a.x AS ax, b.y AS ny, b.x AS nx
+  FROM p a, (VALUES (0, 1), (0, -1), (1, 0), (-1, 0)) d(dy, dx)
+  JOIN p b ON b.chip_id = a.chip_id AND b.y = a.y + d.dy AND b.x = a.x + d.dx AND b.class_id = a.class_id
+),
+reach(chip_id, y, x, oy, ox) AS (
+  SELECT chip_id, y, x, y, x FROM p
+  UNION
+  SELECT r.chip_id, e.ny, e.nx, r.oy, r.ox FROM reach r JOIN e ON e.chip_id = r.chip_id AND e.ay = r.y AND e.ax = r.x
+),
+first_px AS (SELECT chip_id, y, x, min(oy * 1000000 + ox) AS k FROM reach GROUP BY chip_id, y, x),
+sizes AS (SELECT chip_id, k, count(*) AS size FROM first_px GROUP BY chip_id, k)
+SELECT p.chip_id, p.y, p.x, p.class_id, CAST(f.k // 1000000 AS INTEGER) AS patch_y,
+  CAST(f.k % 1000000 AS INTEGER) AS patch_x, CAST(s.size AS BIGINT) AS size
+FROM p JOIN first_px f USING (chip_id, y, x) JOIN sizes s ON s.chip_id = f.chip_id AND s.k = f.k"""
+
+MOSAIC_CLASS_MAP_SQL = f"""WITH p AS (
+  SELECT s.chip_id, {_PRED_SQL.replace("logits", "s.logits")} AS class_id,
+    CAST(round((c.transform[3] + c.transform[1] * s.x) / 10) AS BIGINT) AS wx,
+    CAST(round((c.transform[6] + c.transform[5] * s.y) / 10) AS BIGINT) AS wy
+  FROM pixel_scores s JOIN chips c ON c.chip_id = s.chip_id WHERE c.epsg = 6362
+)
+SELECT wx, wy, min(chip_id) AS chip_id, arg_min(class_id, chip_id) AS class_id FROM p GROUP BY wx, wy"""
+
+
 def predicted_pixels(scores: DataFrame) -> DataFrame:
     return scores.select("chip_id", "y", "x", argmax("logits").alias("class_id"))
 

@@ -16,6 +16,10 @@ from ..sources.storage import write_table
 log = logging.getLogger(__name__)
 
 
+# Reference SQL (DuckDB) of the round trip: the features table itself.
+FEATURES_GEOJSON_ROUNDTRIP_SQL = "SELECT feature_id, chip_id, class, rings FROM features"
+
+
 def ingest_samples(samples: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame, dict[str, int]]:
     """Validate samples; write valid rows and the quarantine (rejected rows with a reason).
 

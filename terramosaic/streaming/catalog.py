@@ -19,6 +19,11 @@ from ..sources.tables import SCENES
 
 CATALOG_COLS = [f.name for f in SCENES.fields]
 
+# Reference SQL (DuckDB) of the final catalog: latest published entry per scene, platform normalised.
+SCENE_CATALOG_SQL = """SELECT scene_id, ts, lower(trim(platform)) AS platform, min_lon, min_lat, max_lon, max_lat,
+  cloud_cover, published
+FROM (SELECT *, row_number() OVER (PARTITION BY scene_id ORDER BY published DESC) AS rk FROM scenes) WHERE rk = 1"""
+
 
 def normalise_entries(entries: DataFrame) -> DataFrame:
     return entries.withColumn("platform", F.lower(F.trim(F.col("platform")))).select(*CATALOG_COLS)

@@ -41,6 +41,8 @@ def _norm(v):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
         return round(v.timestamp() * 1_000_000)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "as_integer_ratio") and not isinstance(v, int):
