@@ -35,8 +35,8 @@ def test_best_scene_ties_window_and_missing(spark):
         scene("s-cloud", 12, 25.0),               # not under 25
         scene("s-null", 12, None),                # null cloud never qualifies
         scene("s-l8", 12, 0.0, platform="landsat-8"),
-        scene("s-early", 4, 0.5),                 # 16 days before: outside the window
-        scene("s-lower", 5, 3.0, platform="sentinel-2b"),
+        scene("s-early", 4, 4.0),                 # 16 days before aaaaa: outside its window
+        scene("s-lower", 3, 3.0, platform="sentinel-2b"),  # lower-case platform, only in ddddd's window
     ], SCENES)
     best = {r["uid"]: r["scene_id"] for r in Z.best_scene_per_sample(samples, scenes).collect()}
     assert best == {"aaaaa": "s-a", "bbbbb": None, "ccccc": None, "ddddd": "s-lower"}
