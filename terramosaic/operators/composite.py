@@ -7,10 +7,11 @@ observations of that bin (cloudy rows and fill zeros included) when no clear
 value exists.
 
 Plan shape.  Observations are hash-partitioned once on the pixel key
-``(chip_id, y, x)``.  Deduplication on ``(chip_id, scene_id, y, x)``, the
-per-``(pixel, bin)`` median aggregate and the per-pixel series assembly all
-group on supersets of that key, so Catalyst satisfies each of them from the
-same partitioning: one shuffle for the whole chain.  Partitioning on the pixel
+``(chip_id, y, x)``.  The per-``(pixel, bin)`` collection of observations
+(which also drops delivered copies) and the per-pixel series assembly group on
+supersets of that key, so Catalyst satisfies both from the same partitioning:
+one shuffle for the whole chain.  Medians are then taken by JVM array
+functions on each small group, not by one exact-percentile aggregate per band.  Partitioning on the pixel
 rather than the chip spreads a hot chip (one chip may hold a large share of all
 rows) across every task.
 """
@@ -31,63 +32,81 @@ OBS_KEYS = ["chip_id", "scene_id", "y", "x"]
 BIN_KEYS = ["chip_id", "y", "x", "bin"]
 
 
-def binned_observations(obs: DataFrame, origin: _dt.datetime = BIN_ORIGIN, days: int = BIN_DAYS,
-                        n_bins: int = N_BINS, cluster_by_pixel: bool = True) -> DataFrame:
-    """Observations that fall in bins ``0..n_bins-1`` with a ``bin`` column, exact copies removed.
+def pixel_bin_groups(obs: DataFrame, origin: _dt.datetime = BIN_ORIGIN, days: int = BIN_DAYS,
+                     n_bins: int = N_BINS, bands: tuple[str, ...] = BANDS) -> DataFrame:
+    """One row per (chip_id, y, x, bin) holding the bin's distinct observations as an array ``obs``.
 
-    The time-window predicate is written on ``ts`` itself so it reaches the
-    Parquet scan.  With ``cluster_by_pixel`` the rows are hash-partitioned on
-    the pixel key, which every downstream per-pixel aggregate reuses.
+    Each element is ``struct(scene_id, clear, bands...)``.  Rows equal on
+    (chip, scene, y, x) are copies, so ``array_distinct`` over structs that
+    carry ``scene_id`` removes them without a separate de-duplication
+    aggregate.  A bin holds one entry per scene that passed over the pixel in
+    ``days`` days, a count fixed by the satellites' revisit time and not by the
+    size of the data, so the per-group array stays small at any scale.  The
+    explicit hash partitioning on the pixel key spreads a hot chip over every
+    task and is reused by per-pixel steps downstream.
     """
-    df = obs.where(in_bins("ts", origin, days, n_bins)).withColumn("bin", bin_index("ts", origin, days))
-    if cluster_by_pixel:
-        df = df.repartition(*PIXEL_KEYS)
-    # Rows equal on (chip, scene, y, x) are delivered copies of one observation.
-    return df.dropDuplicates(OBS_KEYS)
+    df = (obs.where(in_bins("ts", origin, days, n_bins))
+          .withColumn("bin", bin_index("ts", origin, days))
+          .repartition(*PIXEL_KEYS))
+    entry = F.struct(F.col("scene_id"), is_clear("scl").alias("clear"), *[F.col(b) for b in bands])
+    return df.groupBy(*BIN_KEYS).agg(F.array_distinct(F.collect_list(entry)).alias("obs"))
 
 
-def _median_clear(band: str) -> Column:
-    return F.median(F.when(is_clear("scl"), F.col(band)))
+def array_median(values: Column) -> Column:
+    """Exact median of a sorted array without NULLs: the middle value, or the mean of the two middle ones."""
+    n = F.size(values)
+    lower = F.element_at(values, F.floor((n + 1) / 2).cast("int"))
+    upper = F.element_at(values, (F.floor(n / 2) + 1).cast("int"))
+    return F.when(n > 0, (lower.cast("double") + upper.cast("double")) / F.lit(2.0))
 
 
-def composite_from_binned(binned: DataFrame, mode: str = "cloudfree", bands: tuple[str, ...] = BANDS,
+def _band_values(band: str, clear_only: bool) -> Column:
+    """Sorted non-NULL values of one band in a group's ``obs`` array, optionally clear rows only."""
+    if clear_only:
+        kept = F.filter("obs", lambda o: o["clear"] & o[band].isNotNull())
+    else:
+        kept = F.filter("obs", lambda o: o[band].isNotNull())
+    return F.array_sort(F.transform(kept, lambda o: o[band]))
+
+
+def composite_from_groups(groups: DataFrame, mode: str = "cloudfree", bands: tuple[str, ...] = BANDS,
                           origin: _dt.datetime = BIN_ORIGIN, days: int = BIN_DAYS) -> DataFrame:
-    """Aggregate binned observations to one row per (chip_id, y, x, bin).
+    """Reduce each (chip_id, y, x, bin) group of observations to one value per band.
 
     ``mode``: ``cloudfree`` (clear median, else all-row median, floored to int),
     ``masked`` (clear median as double, NULL without clear values) or ``all``
-    (median of every value as double).  ``median`` is exact: the mean of the two
+    (median of every value as double).  Medians are exact: the mean of the two
     middle values for an even count; NULL band values are ignored.
     """
-    aggs = []
+    cols = []
     for b in bands:
         if mode == "cloudfree":
-            aggs.append(floor_int(F.coalesce(_median_clear(b), F.median(F.col(b)))).alias(b))
+            value = floor_int(F.coalesce(array_median(_band_values(b, True)), array_median(_band_values(b, False))))
         elif mode == "masked":
-            aggs.append(_median_clear(b).cast("double").alias(b))
+            value = array_median(_band_values(b, True))
         elif mode == "all":
-            aggs.append(F.median(F.col(b)).cast("double").alias(b))
+            value = array_median(_band_values(b, False))
         else:
             raise ValueError(f"unknown composite mode {mode!r}")
-    out = binned.groupBy(*BIN_KEYS).agg(*aggs)
+        cols.append(value.alias(b))
     if mode == "cloudfree":
-        out = out.select(*BIN_KEYS, bin_start("bin", origin, days).alias("bin_start"), *bands)
-    return out
+        return groups.select(*BIN_KEYS, bin_start("bin", origin, days).alias("bin_start"), *cols)
+    return groups.select(*BIN_KEYS, *cols)
 
 
 def cloudfree_composite(obs: DataFrame, **bin_args) -> DataFrame:
     """Long-form cloud-free composite: chip_id, y, x, bin, bin_start, one int per band."""
-    return composite_from_binned(binned_observations(obs, **bin_args), "cloudfree")
+    return composite_from_groups(pixel_bin_groups(obs, **bin_args), "cloudfree")
 
 
 def masked_composite(obs: DataFrame, **bin_args) -> DataFrame:
     """Median of clear observations per band (double), NULL where a bin has no clear value."""
-    return composite_from_binned(binned_observations(obs, **bin_args), "masked")
+    return composite_from_groups(pixel_bin_groups(obs, **bin_args), "masked")
 
 
 def all_composite(obs: DataFrame, **bin_args) -> DataFrame:
     """Median of every observation per band (double), clouds and fill zeros included."""
-    return composite_from_binned(binned_observations(obs, **bin_args), "all")
+    return composite_from_groups(pixel_bin_groups(obs, **bin_args), "all")
 
 
 def composite_quality(obs: DataFrame, **bin_args) -> DataFrame:
@@ -97,10 +116,10 @@ def composite_quality(obs: DataFrame, **bin_args) -> DataFrame:
     then per chip-bin with a map-side partial aggregate, so the hot chip is
     reduced before it is shuffled.
     """
-    binned = binned_observations(obs, **bin_args)
-    per_pixel = binned.groupBy(*BIN_KEYS).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(is_clear("scl")).alias("clear"),
+    per_pixel = pixel_bin_groups(obs, **bin_args).select(
+        "chip_id", "bin",
+        F.size("obs").alias("rows"),
+        F.size(F.filter("obs", lambda o: o["clear"])).alias("clear"),
     )
     return (per_pixel.groupBy("chip_id", "bin").agg(
         F.sum("rows").cast("long").alias("n_rows"),
