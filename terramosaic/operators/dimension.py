@@ -1,0 +1,20 @@
+"""Joins against small dimension tables (classes, colour tables).
+
+A broadcast join ships the whole table to every task, so it is only safe for a
+table whose size is known.  :func:`small_dimension` counts the rows first and
+marks the table for broadcast only under ``max_rows``; a larger table is left
+to Spark's shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A class or colour table has one row per land-cover class; ten thousand rows is far above any real legend.
+MAX_BROADCAST_ROWS = 10_000
+
+
+def small_dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

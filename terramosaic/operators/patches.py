@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from ..config import SIEVE_MIN_PIXELS
 from ..session import work_path
+from .dimension import small_dimension
 
 _SHIFT = 32
 _LOW = (1 << _SHIFT) - 1
@@ -215,7 +216,7 @@ def sieve(patches: DataFrame, min_size: int = SIEVE_MIN_PIXELS) -> DataFrame:
 
 def class_map_rows(pixels: DataFrame, classes: DataFrame) -> DataFrame:
     """Attach raster value, name and colour to (chip_id, y, x, class_id) pixels."""
-    lut = F.broadcast(classes.select("class_id", "dn", "name", "rgba"))
+    lut = small_dimension(classes.select("class_id", "dn", "name", "rgba"))
     return pixels.join(lut, "class_id", "left").select("chip_id", "y", "x", "dn", "name", "rgba")
 
 
