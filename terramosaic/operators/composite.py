@@ -34,7 +34,7 @@ BIN_KEYS = ["chip_id", "y", "x", "bin"]
 
 
 def pixel_bin_groups(obs: DataFrame, origin: _dt.datetime = BIN_ORIGIN, days: int = BIN_DAYS,
-                     n_bins: int = N_BINS, bands: tuple[str, ...] = BANDS) -> DataFrame:
+                     n_bins: int = N_BINS, bands: tuple[str, ...] = BANDS, keep_all_pixels: bool = False) -> DataFrame:
     """One row per (chip_id, y, x, bin) holding the bin's distinct observations as an array ``obs``.
 
     Each element is ``struct(scene_id, clear, bands...)``.  Rows equal on
@@ -45,12 +45,22 @@ def pixel_bin_groups(obs: DataFrame, origin: _dt.datetime = BIN_ORIGIN, days: in
     size of the data, so the per-group array stays small at any scale.  The
     explicit hash partitioning on the pixel key spreads a hot chip over every
     task and is reused by per-pixel steps downstream.
+
+    With ``keep_all_pixels`` rows outside the bins are not filtered out but
+    reduced to their pixel key: each such pixel gets one group with a NULL
+    ``bin`` and an empty ``obs`` array, so the pixel survives without a second
+    scan of the observations and without keeping any of its values.
     """
-    df = (obs.where(in_bins("ts", origin, days, n_bins))
-          .withColumn("bin", bin_index("ts", origin, days))
-          .repartition(*PIXEL_KEYS))
     entry = F.struct(F.col("scene_id"), is_clear("scl").alias("clear"), *[F.col(b) for b in bands])
-    return df.groupBy(*BIN_KEYS).agg(F.array_distinct(F.collect_list(entry)).alias("obs"))
+    if keep_all_pixels:
+        inside = in_bins("ts", origin, days, n_bins)
+        df = obs.select(*PIXEL_KEYS, F.when(inside, bin_index("ts", origin, days)).alias("bin"),
+                        F.when(inside, entry).alias("_entry"))
+    else:
+        df = (obs.where(in_bins("ts", origin, days, n_bins))
+              .select(*PIXEL_KEYS, bin_index("ts", origin, days).alias("bin"), entry.alias("_entry")))
+    df = df.repartition(*PIXEL_KEYS)
+    return df.groupBy(*BIN_KEYS).agg(F.array_distinct(F.collect_list("_entry")).alias("obs"))
 
 
 def array_median(values: Column) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import composite as C
+from ..operators.series import cloudfree_series
 from ..sources import tables as S
 
 # Reference SQL (DuckDB dialect) over views named like the input tables.  The test-suite runs
@@ -136,6 +137,4 @@ def run_class_spectral_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def composite_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-pixel 13 x 10 cloud-free composite series of every observed pixel (shuffled once, on the pixel key)."""
-    from ..operators.series import pixel_series, with_all_pixels
-    obs = S.read_pixel_obs(spark, data_dir)
-    return with_all_pixels(pixel_series(C.cloudfree_composite(obs)), obs)
+    return cloudfree_series(S.read_pixel_obs(spark, data_dir))

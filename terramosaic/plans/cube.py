@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 
 from ..config import BANDS
 from ..functions.bands import out_of_range
-from ..operators.composite import PIXEL_KEYS, cloudfree_composite
-from ..operators.series import SERIES, pixel_series, with_all_pixels
+from ..operators.composite import PIXEL_KEYS
+from ..operators.series import SERIES, cloudfree_series
 from ..session import work_path
 from ..sources import tables as S
 from ..sources.storage import HadoopFS, VersionedTable
@@ -80,7 +80,7 @@ def build_cube(spark: SparkSession, obs: DataFrame, chips: DataFrame, out_dir: s
     n_todo = todo.count()
     if n_todo:
         work = obs.join(todo.select("chip_id"), "chip_id", "left_semi")
-        series = with_all_pixels(pixel_series(cloudfree_composite(work)), work)
+        series = cloudfree_series(work)
         (series.select("y", "x", SERIES, "chip_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
          .partitionBy("chip_id").parquet(f"{out_dir}/series"))
