@@ -88,20 +88,33 @@ def chip_windows(chips: DataFrame, wh: int = 8, ww: int = 8) -> DataFrame:
 def assemble_cube(obs: DataFrame, chips: DataFrame, bands: tuple[str, ...] = BANDS) -> DataFrame:
     """Dense cube: every pixel of every chip for every scene observed over it, fill 0 where absent.
 
-    The spine (chip, scene) x grid is generated from the chip table, row by row
-    of the grid, so one scene of a large chip is produced as many small
-    explodes; it is then left-joined to the de-duplicated observations on the
-    full observation key.
+    Plan: the join is made per image row, not per pixel.  Observations are
+    hash-partitioned on ``(chip_id, scene_id, y)``, copies are dropped, and each
+    row's pixels are collected into a map ``x -> (scl, bands)`` (at most the
+    chip width entries).  The spine's grid rows (one per chip, scene and ``y``)
+    are hash-partitioned on the same key, so the row-to-row join needs no
+    further shuffle.  Each task then explodes its joined rows into pixels: the
+    dense side, the largest relation of the job, is produced where it is used
+    and never shuffled, and spreading by image row splits even one scene of a
+    very large chip over every task.
     """
-    dedup = obs.dropDuplicates(OBS_KEYS)
+    row_keys = ["chip_id", "scene_id", "y"]
+    pixel = F.struct(F.col("x"), F.struct("scl", *bands))
+    rows = (obs.select(*OBS_KEYS, "scl", *bands)
+            .repartition(*row_keys)
+            .dropDuplicates(OBS_KEYS)
+            .groupBy(*row_keys)
+            .agg(F.map_from_entries(F.collect_list(pixel)).alias("_pixels")))
     chip_scenes = obs.groupBy("chip_id", "scene_id").agg(F.min("ts").alias("ts"))
     grid = chips.select("chip_id", "h", "w")
-    spine_rows = chip_scenes.join(grid, "chip_id", "inner").select(
-        "chip_id", "scene_id", "ts", "w", F.explode(index_range(F.col("h"))).alias("y"))
-    spine = spine_rows.select("chip_id", "scene_id", "ts", "y", F.explode(index_range(F.col("w"))).alias("x"))
-    values = dedup.select(*OBS_KEYS, "scl", *bands)
-    cube = spine.join(values, OBS_KEYS, "left")
+    spine_rows = (chip_scenes.join(grid, "chip_id", "inner")
+                  .select("chip_id", "scene_id", "ts", "w", F.explode(index_range(F.col("h"))).alias("y"))
+                  .repartition(*row_keys))
+    joined = spine_rows.join(rows, row_keys, "left")
+    cube = joined.select("chip_id", "scene_id", "ts", "y", "_pixels",
+                         F.explode(index_range(F.col("w"))).alias("x"))
+    v = F.try_element_at(F.col("_pixels"), F.col("x"))
     zero = F.lit(0)
     return cube.select("chip_id", "scene_id", "ts", F.col("y").cast("int"), F.col("x").cast("int"),
-                       F.coalesce(F.col("scl"), zero).alias("scl"),
-                       *[F.coalesce(F.col(b), zero).alias(b) for b in bands])
+                       F.coalesce(v["scl"], zero).alias("scl"),
+                       *[F.coalesce(v[b], zero).alias(b) for b in bands])

@@ -37,3 +37,22 @@ def test_scene_matches_use_equi_joins(spark, data_root):
                Z.scenes_containing_sample(samples, scenes)):
         plan = plan_text(df)
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_dense_cube_is_never_shuffled(spark, sf001):
+    from terramosaic.operators.grid import assemble_cube
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")           # the plan a large observation table gets
+        plan = plan_text(assemble_cube(S.read_pixel_obs(spark, sf001), S.read_chips(spark, sf001)))
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any(", x#" in line for line in exchanges)
+    assert "SortMergeJoin [chip_id" in plan
