@@ -113,14 +113,20 @@ def tile_components(pixels: DataFrame, tile: int = 256) -> DataFrame:
 
 
 def border_edges(local: DataFrame, tile: int) -> DataFrame:
-    """Edges (chip_id, a, b) between tile-local components that touch across a tile border."""
+    """Edges (chip_id, a, b) between tile-local components that touch across a tile border.
+
+    Only pixels on the last row (column) of a tile and on the first row
+    (column) of the next one take part, so the join shuffles about ``2 / tile``
+    of the raster, not all of it.
+    """
     edges = None
-    for dy, dx, on_border in ((1, 0, F.pmod(F.col("y"), tile) == tile - 1),
-                              (0, 1, F.pmod(F.col("x"), tile) == tile - 1)):
-        src = local.where(on_border).select(
+    for dy, dx, last, first in ((1, 0, F.pmod(F.col("y"), tile) == tile - 1, F.pmod(F.col("y"), tile) == 0),
+                                (0, 1, F.pmod(F.col("x"), tile) == tile - 1, F.pmod(F.col("x"), tile) == 0)):
+        src = local.where(last).select(
             "chip_id", (F.col("y") + dy).alias("y"), (F.col("x") + dx).alias("x"),
             F.col("class_id").alias("_c"), F.col("local").alias("a"))
-        dst = local.select("chip_id", "y", "x", F.col("class_id").alias("_c2"), F.col("local").alias("b"))
+        dst = local.where(first).select("chip_id", "y", "x", F.col("class_id").alias("_c2"),
+                                        F.col("local").alias("b"))
         part = (src.join(dst, ["chip_id", "y", "x"], "inner")
                 .where((F.col("_c") == F.col("_c2")) & (F.col("a") != F.col("b")))
                 .select("chip_id", "a", "b"))
