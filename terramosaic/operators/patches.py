@@ -188,12 +188,12 @@ def sieve(patches: DataFrame, min_size: int = SIEVE_MIN_PIXELS) -> DataFrame:
                                                         F.first("size").alias("size"))
     small_px = patches.where(F.col("size") < min_size).select("chip_id", "y", "x", F.col("patch").alias("p"))
     nb = patches.select("chip_id", "y", "x", F.col("patch").alias("q"))
-    adj = None
-    for dy, dx in ((0, 1), (0, -1), (1, 0), (-1, 0)):
-        shifted = small_px.select("chip_id", (F.col("y") + dy).alias("y"), (F.col("x") + dx).alias("x"), "p")
-        part = shifted.join(nb, ["chip_id", "y", "x"], "inner").where(F.col("p") != F.col("q")).select(
-            "chip_id", "p", "q")
-        adj = part if adj is None else adj.unionByName(part)
+    # The four neighbours of every small-patch pixel, joined to the raster in one pass (one shuffle of it).
+    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
+                        for dy, dx in ((0, 1), (0, -1), (1, 0), (-1, 0))])
+    shifted = small_px.select("chip_id", "y", "x", "p", F.explode(offsets).alias("_d")).select(
+        "chip_id", (F.col("y") + F.col("_d.dy")).alias("y"), (F.col("x") + F.col("_d.dx")).alias("x"), "p")
+    adj = shifted.join(nb, ["chip_id", "y", "x"], "inner").where(F.col("p") != F.col("q")).select("chip_id", "p", "q")
     adj = adj.distinct().join(per_patch.select("chip_id", F.col("patch").alias("q"), F.col("size").alias("_qs")),
                               ["chip_id", "q"], "inner")
     target = adj.groupBy("chip_id", "p").agg(
