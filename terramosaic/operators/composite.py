@@ -34,7 +34,8 @@ BIN_KEYS = ["chip_id", "y", "x", "bin"]
 
 
 def pixel_bin_groups(obs: DataFrame, origin: _dt.datetime = BIN_ORIGIN, days: int = BIN_DAYS,
-                     n_bins: int = N_BINS, bands: tuple[str, ...] = BANDS, keep_all_pixels: bool = False) -> DataFrame:
+                     n_bins: int = N_BINS, bands: tuple[str, ...] = BANDS, keep_all_pixels: bool = False,
+                     tile: int | None = None) -> DataFrame:
     """One row per (chip_id, y, x, bin) holding the bin's distinct observations as an array ``obs``.
 
     Each element is ``struct(scene_id, clear, bands...)``.  Rows equal on
@@ -50,6 +51,13 @@ def pixel_bin_groups(obs: DataFrame, origin: _dt.datetime = BIN_ORIGIN, days: in
     reduced to their pixel key: each such pixel gets one group with a NULL
     ``bin`` and an empty ``obs`` array, so the pixel survives without a second
     scan of the observations and without keeping any of its values.
+
+    With ``tile`` the rows are hash-partitioned on ``tile x tile`` pixel blocks
+    of a chip instead (columns ``_ty``, ``_tx`` are added and kept in the
+    group keys so later per-pixel steps reuse the partitioning).  A task then
+    holds whole blocks, so a table written partitioned by chip gets about one
+    file per block rather than one per task and chip; a block bounds the
+    largest unit of work just as a pixel does.
     """
     entry = F.struct(F.col("scene_id"), is_clear("scl").alias("clear"), *[F.col(b) for b in bands])
     if keep_all_pixels:
@@ -59,8 +67,18 @@ def pixel_bin_groups(obs: DataFrame, origin: _dt.datetime = BIN_ORIGIN, days: in
     else:
         df = (obs.where(in_bins("ts", origin, days, n_bins))
               .select(*PIXEL_KEYS, bin_index("ts", origin, days).alias("bin"), entry.alias("_entry")))
-    df = df.repartition(*PIXEL_KEYS)
-    return df.groupBy(*BIN_KEYS).agg(F.array_distinct(F.collect_list("_entry")).alias("obs"))
+    if tile:
+        df = df.select("*", F.floor(F.col("y") / tile).cast("int").alias("_ty"),
+                       F.floor(F.col("x") / tile).cast("int").alias("_tx"))
+    part_keys = tile_keys(tile)
+    df = df.repartition(*part_keys)
+    block_keys = ["_ty", "_tx"] if tile else []
+    return df.groupBy(*block_keys, *BIN_KEYS).agg(F.array_distinct(F.collect_list("_entry")).alias("obs"))
+
+
+def tile_keys(tile: int | None) -> list[str]:
+    """Partitioning keys of the per-pixel composite steps: the pixel, or the chip block with ``tile``."""
+    return ["chip_id", "_ty", "_tx"] if tile else list(PIXEL_KEYS)
 
 
 def array_median(values: Column) -> Column:
@@ -100,9 +118,10 @@ def composite_from_groups(groups: DataFrame, mode: str = "cloudfree", bands: tup
         else:
             raise ValueError(f"unknown composite mode {mode!r}")
         cols.append(value.alias(b))
+    carried = [c for c in ("_ty", "_tx") if c in groups.columns]
     if mode == "cloudfree":
-        return groups.select(*BIN_KEYS, bin_start("bin", origin, days).alias("bin_start"), *cols)
-    return groups.select(*BIN_KEYS, *cols)
+        return groups.select(*carried, *BIN_KEYS, bin_start("bin", origin, days).alias("bin_start"), *cols)
+    return groups.select(*carried, *BIN_KEYS, *cols)
 
 
 def cloudfree_composite(obs: DataFrame, **bin_args) -> DataFrame:

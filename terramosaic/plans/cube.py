@@ -40,6 +40,9 @@ SERIES_TABLE = T.StructType([
     T.StructField("chip_id", T.StringType()),
 ])
 
+# Pixel blocks of this size are kept together from the shuffle to the file: a standard chip is written as one file.
+CUBE_TILE = 256
+
 MANIFEST = T.StructType([
     T.StructField("chip_id", T.StringType()),
     T.StructField("n_rows", T.LongType()),
@@ -80,7 +83,7 @@ def build_cube(spark: SparkSession, obs: DataFrame, chips: DataFrame, out_dir: s
     n_todo = todo.count()
     if n_todo:
         work = obs.join(todo.select("chip_id"), "chip_id", "left_semi")
-        series = cloudfree_series(work)
+        series = cloudfree_series(work, tile=CUBE_TILE)
         (series.select("y", "x", SERIES, "chip_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
          .partitionBy("chip_id").parquet(f"{out_dir}/series"))

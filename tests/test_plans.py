@@ -56,3 +56,20 @@ def test_dense_cube_is_never_shuffled(spark, sf001):
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and not any(", x#" in line for line in exchanges)
     assert "SortMergeJoin [chip_id" in plan
+
+
+def test_tiled_series_shuffles_once(spark, sf001):
+    assert count_exchanges(cloudfree_series(S.read_pixel_obs(spark, sf001), tile=256)) == 1
+
+
+def test_cube_writes_one_file_per_standard_chip(spark, sf001):
+    from terramosaic.plans.cube import build_cube
+    from terramosaic.session import work_path
+    out = work_path(spark, "cube-files")
+    obs = S.read_pixel_obs(spark, sf001)
+    build_cube(spark, obs, S.read_chips(spark, sf001), out)
+    chip_dirs = [d for d in os.listdir(os.path.join(out, "series")) if d.startswith("chip_id=")]
+    assert len(chip_dirs) == obs.select("chip_id").distinct().count()
+    for d in chip_dirs:
+        files = [f for f in os.listdir(os.path.join(out, "series", d)) if f.endswith(".parquet")]
+        assert len(files) == 1, (d, files)
