@@ -137,3 +137,19 @@ def test_conv_network_forward_matches_array_operators(spark, sf001):
             pooled = relu[:12].reshape(6, 2).max(axis=1)
             assert np.allclose(arr[2 * b], pooled)
     assert max_pool_time(series).count() == 10 * series.count()
+
+
+def test_training_set_report_counts(spark, sf001):
+    from terramosaic.operators import labels as L
+    from terramosaic.plans.composites import composite_series
+    from terramosaic.plans.labels import burned_labels
+    from terramosaic.sources import tables as S
+    labelled = L.label_series(composite_series(spark, sf001), burned_labels(spark, sf001))
+    features, classes = S.read_features(spark, sf001), S.read_classes(spark, sf001)
+    row = L.training_set_report(labelled, features, classes).first()
+    assert row["labelled_pixels"] - row["dropped_missing"] == L.labelled_training_set(labelled).count()
+    assert row["ignored_null_geometry"] == features.where(F.col("rings").isNull()).count()
+    names = [r["name"] for r in classes.collect()]
+    unknown = features.where(F.col("rings").isNotNull()
+                             & (F.col("class").isNull() | ~F.lower(F.trim("class")).isin(*names))).count()
+    assert row["ignored_unknown_class"] == unknown
