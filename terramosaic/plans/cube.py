@@ -51,14 +51,15 @@ MANIFEST = T.StructType([
 
 
 def chip_fingerprints(obs: DataFrame) -> DataFrame:
-    """(chip_id, n_rows, fingerprint) of every chip with observations."""
-    row_hash = F.xxhash64(*[F.col(c) for c in obs.columns])
-    return obs.groupBy("chip_id").agg(F.count(F.lit(1)).alias("n_rows"), F.bit_xor(row_hash).alias("fingerprint"))
-
+    """(chip_id, n_rows, fingerprint, n_out_of_range) of every chip with observations.
 
-def input_quality(obs: DataFrame) -> DataFrame:
-    """One row: rows read and rows with SCL outside 0..11 or a band outside 0..65535."""
-    return obs.agg(F.count(F.lit(1)).alias("rows"), F.count_if(out_of_range("scl", BANDS)).alias("out_of_range"))
+    ``n_out_of_range`` counts rows with SCL outside 0..11 or a band outside
+    0..65535; it rides along the fingerprint pass, which reads every column
+    anyway, so the input check costs no scan of its own.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in obs.columns])
+    return obs.groupBy("chip_id").agg(F.count(F.lit(1)).alias("n_rows"), F.bit_xor(row_hash).alias("fingerprint"),
+                                      F.count_if(out_of_range("scl", BANDS)).alias("n_out_of_range"))
 
 
 def read_series(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -71,15 +72,16 @@ def read_series(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def build_cube(spark: SparkSession, obs: DataFrame, chips: DataFrame, out_dir: str) -> dict[str, int]:
     """Composite every new or changed chip of ``obs`` into ``out_dir``; returns run counts."""
-    quality = input_quality(obs).first()
     manifest = VersionedTable(spark, f"{out_dir}/manifest", MANIFEST)
     done = manifest.read()
-    prints = chip_fingerprints(obs)
+    # One row per chip: small enough to cache, and read three times below.
+    prints = chip_fingerprints(obs).cache()
+    quality = prints.agg(F.sum("n_rows").alias("rows"), F.sum("n_out_of_range").alias("out_of_range")).first()
     if done is not None:
         todo = prints.join(done, ["chip_id", "n_rows", "fingerprint"], "left_anti")
     else:
         todo = prints
-    todo = todo.cache()
+    todo = todo.select("chip_id", "n_rows", "fingerprint").cache()
     n_todo = todo.count()
     if n_todo:
         work = obs.join(todo.select("chip_id"), "chip_id", "left_semi")
@@ -93,7 +95,8 @@ def build_cube(spark: SparkSession, obs: DataFrame, chips: DataFrame, out_dir: s
         attrs = chips.join(written, "chip_id", "inner").select("chip_id", "epsg", "transform", "h", "w")
         attrs.write.mode("overwrite").parquet(f"{out_dir}/chips")
     todo.unpersist()
-    counts = {"rows_read": int(quality["rows"]), "rows_out_of_range": int(quality["out_of_range"]),
+    prints.unpersist()
+    counts = {"rows_read": int(quality["rows"] or 0), "rows_out_of_range": int(quality["out_of_range"] or 0),
               "chips_built": int(n_todo)}
     log.info("cube build %s: %s", out_dir, counts)
     return counts

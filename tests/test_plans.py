@@ -73,3 +73,15 @@ def test_cube_writes_one_file_per_standard_chip(spark, sf001):
     for d in chip_dirs:
         files = [f for f in os.listdir(os.path.join(out, "series", d)) if f.endswith(".parquet")]
         assert len(files) == 1, (d, files)
+
+
+def test_cube_build_counts_rows_and_out_of_range(spark, sf001):
+    import duckdb
+    from terramosaic.config import BANDS
+    from terramosaic.plans.cube import build_cube
+    from terramosaic.session import work_path
+    counts = build_cube(spark, S.read_pixel_obs(spark, sf001), S.read_chips(spark, sf001), work_path(spark, "cube-n"))
+    bad = " OR ".join(["scl NOT BETWEEN 0 AND 11"] + [f"{b} NOT BETWEEN 0 AND 65535" for b in BANDS])
+    rows, out = duckdb.sql(f"SELECT count(*), count(*) FILTER (WHERE {bad}) "
+                           f"FROM '{os.path.join(sf001, 'pixel_obs.parquet')}'").fetchone()
+    assert (counts["rows_read"], counts["rows_out_of_range"]) == (rows, out)
