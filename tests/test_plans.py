@@ -83,5 +83,5 @@ def test_cube_build_counts_rows_and_out_of_range(spark, sf001):
     counts = build_cube(spark, S.read_pixel_obs(spark, sf001), S.read_chips(spark, sf001), work_path(spark, "cube-n"))
     bad = " OR ".join(["scl NOT BETWEEN 0 AND 11"] + [f"{b} NOT BETWEEN 0 AND 65535" for b in BANDS])
     rows, out = duckdb.sql(f"SELECT count(*), count(*) FILTER (WHERE {bad}) "
-                           f"FROM '{os.path.join(sf001, 'pixel_obs.parquet')}'").fetchone()
+                           f"FROM '{os.path.join(sf001, 'pixel_obs.parquet')}'").fetchall()[0]
     assert (counts["rows_read"], counts["rows_out_of_range"]) == (rows, out)
