@@ -24,14 +24,13 @@ def ingest_samples(samples: DataFrame, out_dir: str) -> tuple[DataFrame, DataFra
     """Validate samples; write valid rows and the quarantine (rejected rows with a reason).
 
     Returns (valid, rejected, counts) where counts has read / valid / rejected.
-    The counts come from one aggregate over the checked rows.
+    The counts are read from the two written tables, not by validating again.
     """
     checked = A.validate_samples(samples)
     valid = write_table(A.valid_samples(checked), f"{out_dir}/samples_valid")
     rejected = write_table(A.rejected_samples(checked), f"{out_dir}/samples_quarantine")
-    row = checked.agg(F.count(F.lit(1)).alias("read"),
-                      F.count_if(F.col("reject_reason").isNull()).alias("valid")).first()
-    counts = {"read": int(row["read"]), "valid": int(row["valid"]), "rejected": int(row["read"] - row["valid"])}
+    n_valid, n_rejected = valid.count(), rejected.count()
+    counts = {"read": n_valid + n_rejected, "valid": n_valid, "rejected": n_rejected}
     log.info("samples read=%(read)d valid=%(valid)d rejected=%(rejected)d", counts)
     return valid, rejected, counts
 
