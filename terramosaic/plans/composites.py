@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import composite as C
-from ..operators.series import cloudfree_series
+from ..operators.series import cloudfree_series, dense_composite
 from ..sources import tables as S
 
 # Reference SQL (DuckDB dialect) over views named like the input tables.  The test-suite runs
@@ -96,6 +96,10 @@ cube AS (SELECT chip_id, y, x, list(vals ORDER BY bin) AS series FROM steps GROU
 
 COMPOSITE_CUBE_SQL = f'WITH {CUBE_CTE}\nSELECT chip_id, y, x, series AS "X" FROM cube'
 
+# Every observed pixel with all 13 bins; bins without rows hold NULL bands.
+DENSE_COMPOSITE_SQL = f"WITH {CUBE_CTE}\nSELECT chip_id, y, x, bin,\n" + ",\n".join(
+    f"  vals[{i + 1}] AS {b}" for i, b in enumerate(_BANDS_SQL)) + "\nFROM steps"
+
 
 def run_cloudfree_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form 14-day cloud-free composite of every observed pixel."""
@@ -135,6 +139,11 @@ def run_class_spectral_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.class_spectral_profile(comp, S.read_label_masks(spark, data_dir), S.read_classes(spark, data_dir))
 
 
+def run_dense_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cloud-free composite of every observed pixel with all 13 bins present (NULL bands where a bin is empty)."""
+    return dense_composite(composite_series(spark, data_dir))
+
+
 def composite_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-pixel 13 x 10 cloud-free composite series of every observed pixel (shuffled once, on the pixel key)."""
     return cloudfree_series(S.read_pixel_obs(spark, data_dir))

@@ -22,6 +22,7 @@ CASES = {
     "band_normalise_stats": (composites.run_band_normalise_stats, composites.BAND_NORMALISE_STATS_SQL),
     "class_spectral_profile": (composites.run_class_spectral_profile, composites.CLASS_SPECTRAL_PROFILE_SQL),
     "composite_cube": (run_composite_cube, composites.COMPOSITE_CUBE_SQL),
+    "dense_composite": (composites.run_dense_composite, composites.DENSE_COMPOSITE_SQL),
     "model_input": (series.run_model_input, series.MODEL_INPUT_SQL),
     "series_long_form": (series.run_series_long_form, series.SERIES_LONG_FORM_SQL),
     "conv1d_time": (series.run_conv1d_time, series.CONV1D_TIME_SQL),
