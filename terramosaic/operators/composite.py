@@ -89,13 +89,14 @@ def array_median(values: Column) -> Column:
     return F.when(n > 0, (lower.cast("double") + upper.cast("double")) / F.lit(2.0))
 
 
-def _band_values(band: str, clear_only: bool) -> Column:
-    """Sorted non-NULL values of one band in a group's ``obs`` array, optionally clear rows only."""
-    if clear_only:
-        kept = F.filter("obs", lambda o: o["clear"] & o[band].isNotNull())
-    else:
-        kept = F.filter("obs", lambda o: o[band].isNotNull())
-    return F.array_sort(F.transform(kept, lambda o: o[band]))
+def _band_values(source: str, band: str) -> Column:
+    """Sorted non-NULL values of one band in the observation array ``source``.
+
+    ``sort_array`` compares natively; ``array_sort`` without a comparator would
+    run an interpreted comparison function per pair.
+    """
+    kept = F.filter(source, lambda o: o[band].isNotNull())
+    return F.sort_array(F.transform(kept, lambda o: o[band]))
 
 
 def composite_from_groups(groups: DataFrame, mode: str = "cloudfree", bands: tuple[str, ...] = BANDS,
@@ -106,22 +107,31 @@ def composite_from_groups(groups: DataFrame, mode: str = "cloudfree", bands: tup
     ``masked`` (clear median as double, NULL without clear values) or ``all``
     (median of every value as double).  Medians are exact: the mean of the two
     middle values for an even count; NULL band values are ignored.
+
+    The work is staged in separate projections: the clear observations are
+    filtered once per group, and each band's sorted values are computed once
+    and then read three times by the median.  (Higher-order functions are
+    evaluated outside generated code, so repeating them in one expression would
+    repeat the work.)  The all-observation fallback of ``cloudfree`` sits inside
+    ``coalesce`` and is only evaluated for groups without a clear value.
     """
+    if mode not in ("cloudfree", "masked", "all"):
+        raise ValueError(f"unknown composite mode {mode!r}")
+    keys = [c for c in ("_ty", "_tx") if c in groups.columns] + BIN_KEYS
+    if mode == "all":
+        staged = groups.select(*keys, *[_band_values("obs", b).alias(f"_s_{b}") for b in bands])
+    else:
+        clear = groups.select(*keys, "obs", F.filter("obs", lambda o: o["clear"]).alias("_clear"))
+        staged = clear.select(*keys, "obs", *[_band_values("_clear", b).alias(f"_s_{b}") for b in bands])
     cols = []
     for b in bands:
+        value = array_median(F.col(f"_s_{b}"))
         if mode == "cloudfree":
-            value = floor_int(F.coalesce(array_median(_band_values(b, True)), array_median(_band_values(b, False))))
-        elif mode == "masked":
-            value = array_median(_band_values(b, True))
-        elif mode == "all":
-            value = array_median(_band_values(b, False))
-        else:
-            raise ValueError(f"unknown composite mode {mode!r}")
+            value = floor_int(F.coalesce(value, array_median(_band_values("obs", b))))
         cols.append(value.alias(b))
-    carried = [c for c in ("_ty", "_tx") if c in groups.columns]
     if mode == "cloudfree":
-        return groups.select(*carried, *BIN_KEYS, bin_start("bin", origin, days).alias("bin_start"), *cols)
-    return groups.select(*carried, *BIN_KEYS, *cols)
+        return staged.select(*keys, bin_start("bin", origin, days).alias("bin_start"), *cols)
+    return staged.select(*keys, *cols)
 
 
 def cloudfree_composite(obs: DataFrame, **bin_args) -> DataFrame:
