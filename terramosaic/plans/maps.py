@@ -53,6 +53,15 @@ def run_connected_patches(spark: SparkSession, data_dir: str, tile: int = 256) -
     return K.connected_patches(pixels, tile).select("chip_id", "y", "x", "class_id", "patch_y", "patch_x", "size")
 
 
+def run_sieve_small_patches(spark: SparkSession, data_dir: str, tile: int = 256) -> DataFrame:
+    """Predicted class raster with every 4-connected patch under 10 pixels given its largest neighbour's class.
+
+    This is the cleaning step of the class map on its own: chip_id, y, x, class_id.
+    """
+    pixels = predicted_pixels(S.read_pixel_scores(spark, data_dir))
+    return K.sieve(K.connected_patches(pixels, tile))
+
+
 def write_class_map(class_pixels: DataFrame, chips: DataFrame, classes: DataFrame, out_dir: str) -> DataFrame:
     """Write the class map per chip (partitioned by chip_id), its grid attributes and the colour table.
 

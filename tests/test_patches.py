@@ -98,3 +98,26 @@ def test_sieve_matches_reference_rule(spark, seed):
     for chip, g in grids.items():
         for (y, x), v in brute_sieve(g).items():
             assert got[(chip, y, x)] == v, (chip, y, x)
+
+
+def test_sieve_job_matches_brute_force_on_scores(spark, sf001):
+    import os
+
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    from terramosaic.plans.maps import run_sieve_small_patches
+    scores = pq.read_table(os.path.join(sf001, "pixel_scores.parquet")).to_pylist()
+    grids = {}
+    for r in scores:
+        grids.setdefault(r["chip_id"], {})[(r["y"], r["x"])] = int(np.argmax(r["logits"]))
+    expected = {}
+    for chip, cells in grids.items():
+        h = max(y for y, _ in cells) + 1
+        w = max(x for _, x in cells) + 1
+        assert len(cells) == h * w  # scored chips are dense
+        grid = [[cells[(y, x)] for x in range(w)] for y in range(h)]
+        expected.update({(chip, y, x): v for (y, x), v in brute_sieve(grid).items()})
+    assert any(v != grids[c][(y, x)] for (c, y, x), v in expected.items())  # the sieve has specks to remove
+    got = {(r["chip_id"], r["y"], r["x"]): r["class_id"] for r in run_sieve_small_patches(spark, sf001).collect()}
+    assert got == expected
