@@ -4,11 +4,13 @@ Observation files arrive in a folder.  The stream
 
 * shifts event time by one microsecond (``ts_edge = ts - 1 us``) so that the
   tumbling ``window`` (closed on the left) reproduces bins closed on the right;
-* watermarks ``ts_edge``, drops delivered copies within the watermark on the
-  observation key (chip, scene, y, x);
+* watermarks ``ts_edge``;
 * groups by 14-day windows anchored ``startTime = 2 days`` after the Unix epoch
-  (2021-10-30 is day 18930, and 18930 mod 14 = 2) and the pixel, with the same
-  clear-median / all-median aggregate as the batch composite;
+  (2021-10-30 is day 18930, and 18930 mod 14 = 2) and the pixel, keeping the
+  distinct observations of each (window, pixel) as state: copies delivered in
+  different files collapse in ``array_distinct``, so no separate
+  de-duplication state is needed;
+* reduces each finished group with the batch composite's own median code;
 * appends each (pixel, bin) once, when the watermark passes the bin's end, to
   a Parquet file sink whose checkpoint makes restarts exactly-once.
 
@@ -27,9 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import BANDS, BIN_DAYS, BIN_ORIGIN, N_BINS
-from ..functions.bands import floor_int, is_clear
-from ..functions.time_bins import bin_start, in_bins
-from ..operators.composite import BIN_KEYS, OBS_KEYS, cloudfree_composite
+from ..functions.bands import is_clear
+from ..functions.time_bins import in_bins
+from ..operators.composite import BIN_KEYS, cloudfree_composite, composite_from_groups
 from ..sources.storage import HadoopFS
 from ..sources.tables import PIXEL_OBS
 
@@ -49,16 +51,15 @@ def composite_stream(spark: SparkSession, source: str, delay: str = "1 day", ori
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     obs = reader.parquet(source)
     edge = obs.withColumn("ts_edge", F.col("ts") - F.expr("INTERVAL 1 MICROSECOND")).withWatermark("ts_edge", delay)
-    unique = edge.dropDuplicatesWithinWatermark(OBS_KEYS)
-    binned = unique.where(in_bins("ts", origin, days, n_bins))
+    binned = edge.where(in_bins("ts", origin, days, n_bins))
     window = F.window("ts_edge", f"{days} days", startTime=f"{_epoch_day_offset(origin, days)} days")
-    aggs = [floor_int(F.coalesce(F.median(F.when(is_clear("scl"), F.col(b))), F.median(F.col(b)))).alias(b)
-            for b in BANDS]
-    grouped = binned.groupBy(window.alias("w"), "chip_id", "y", "x").agg(*aggs)
+    entry = F.struct(F.col("scene_id"), is_clear("scl").alias("clear"), *[F.col(b) for b in BANDS])
+    grouped = binned.groupBy(window.alias("w"), "chip_id", "y", "x").agg(
+        F.array_distinct(F.collect_list(entry)).alias("obs"))
     origin_s = int((origin - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)).total_seconds())
     bin_no = ((F.unix_seconds(F.col("w.start")) - F.lit(origin_s)) / F.lit(days * 86400)).cast("int")
-    return grouped.select("chip_id", "y", "x", bin_no.alias("bin"), bin_start(bin_no, origin, days).alias("bin_start"),
-                          *BANDS)
+    groups = grouped.select("chip_id", "y", "x", bin_no.alias("bin"), "obs")
+    return composite_from_groups(groups, "cloudfree", BANDS, origin, days)
 
 
 def start_composite_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, delay: str = "1 day",
