@@ -11,9 +11,9 @@ Plan shape.  Observations are hash-partitioned once on the pixel key
 (which also drops delivered copies) and the per-pixel series assembly group on
 supersets of that key, so Catalyst satisfies both from the same partitioning:
 one shuffle for the whole chain.  Medians are then taken by JVM array
-functions on each small group, not by one exact-percentile aggregate per band.  Partitioning on the pixel
-rather than the chip spreads a hot chip (one chip may hold a large share of all
-rows) across every task.
+functions on each small group, not by one exact-percentile aggregate per
+band.  Partitioning on the pixel rather than the chip spreads a hot chip (one
+chip may hold a large share of all rows) across every task.
 """
 
 from __future__ import annotations
@@ -70,17 +70,11 @@ def pixel_bin_groups(obs: DataFrame, origin: _dt.datetime = BIN_ORIGIN, days: in
     if tile:
         df = df.select("*", F.floor(F.col("y") / tile).cast("int").alias("_ty"),
                        F.floor(F.col("x") / tile).cast("int").alias("_tx"))
-    part_keys = tile_keys(tile)
-    df = df.repartition(*part_keys)
     block_keys = ["_ty", "_tx"] if tile else []
+    df = df.repartition(*(["chip_id", *block_keys] if tile else PIXEL_KEYS))
     return df.groupBy(*block_keys, *BIN_KEYS).agg(F.array_distinct(F.collect_list("_entry")).alias("obs"))
 
 
-def tile_keys(tile: int | None) -> list[str]:
-    """Partitioning keys of the per-pixel composite steps: the pixel, or the chip block with ``tile``."""
-    return ["chip_id", "_ty", "_tx"] if tile else list(PIXEL_KEYS)
-
-
 def array_median(values: Column) -> Column:
     """Exact median of a sorted array without NULLs: the middle value, or the mean of the two middle ones."""
     n = F.size(values)
