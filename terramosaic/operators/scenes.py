@@ -76,6 +76,21 @@ def scene_search(scenes: DataFrame, west: float = -100.0, south: float = 18.0, e
     return unique_scenes(scenes.where(cond)).select("scene_id", "ts", "platform", "cloud_cover")
 
 
+def top_scenes(found: DataFrame) -> DataFrame:
+    """The newest and the least cloudy scene of a search result, one row each (``criterion`` names which).
+
+    Ties go to the earlier, then the smaller scene id.  Scenes without a cloud
+    cover never count as least cloudy.  Each pick is a distributed top-1: every
+    partition keeps its best row and only those meet on the driver.
+    """
+    newest = found.orderBy(F.desc("ts"), F.asc("scene_id")).limit(1)
+    clearest = (found.where(F.col("cloud_cover").isNotNull())
+                .orderBy(F.asc("cloud_cover"), F.asc("ts"), F.asc("scene_id")).limit(1))
+    cols = ["scene_id", "ts", "platform", "cloud_cover"]
+    return (newest.select(F.lit("newest").alias("criterion"), *cols)
+            .unionByName(clearest.select(F.lit("least_cloudy").alias("criterion"), *cols)))
+
+
 def samples_with_dates(samples: DataFrame) -> DataFrame:
     """Samples with their text date parsed (``sample_date``; NULL when missing or malformed)."""
     return samples.withColumn("sample_date", parse_iso_date(F.col("date")))

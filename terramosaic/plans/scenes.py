@@ -17,6 +17,13 @@ SCENE_SEARCH_SQL = f"""SELECT DISTINCT scene_id, ts, platform, cloud_cover FROM
 WHERE lower(platform) LIKE 'sentinel-2%' AND min_lon <= -98 AND max_lon >= -100 AND min_lat <= 21 AND max_lat >= 18
   AND {SCENE_DAY_SQL} BETWEEN DATE '2021-11-01' AND DATE '2022-04-30' AND (cloud_cover <= 100 OR cloud_cover IS NULL)"""
 
+TOP_SCENE_SQL = f"""WITH found AS ({SCENE_SEARCH_SQL}),
+newest AS (SELECT * FROM found ORDER BY ts DESC, scene_id LIMIT 1),
+clearest AS (SELECT * FROM found WHERE cloud_cover IS NOT NULL ORDER BY cloud_cover, ts, scene_id LIMIT 1)
+SELECT 'newest' AS criterion, * FROM newest
+UNION ALL
+SELECT 'least_cloudy' AS criterion, * FROM clearest"""
+
 SCENES_CONTAINING_SAMPLE_SQL = f"""WITH s AS (SELECT uid, latitude, longitude, {SAMPLE_DATE_SQL} AS d FROM samples),
 sc AS (SELECT DISTINCT * FROM scenes)
 SELECT s.uid, sc.scene_id, sc.ts, CAST(s.d - CAST(timezone('UTC', sc.ts) AS DATE) AS INTEGER) AS days_before
@@ -77,6 +84,11 @@ def run_scene_search(spark: SparkSession, data_dir: str, **search) -> DataFrame:
     return Z.scene_search(S.read_scenes(spark, data_dir), **search)
 
 
+def run_top_scene(spark: SparkSession, data_dir: str, **search) -> DataFrame:
+    """The newest and the least cloudy Sentinel-2 scene of the catalog search (defaults: the study area)."""
+    return Z.top_scenes(Z.scene_search(S.read_scenes(spark, data_dir), **search))
+
+
 def run_scenes_containing_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return Z.scenes_containing_sample(*_inputs(spark, data_dir))
 

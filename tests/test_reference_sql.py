@@ -49,6 +49,7 @@ CASES = {
     "run_summary": (trainlog.run_run_summary, trainlog.RUN_SUMMARY_SQL),
     "merge_train_log": (trainlog.run_merge_train_log, trainlog.MERGE_TRAIN_LOG_SQL),
     "scene_search": (scenes.run_scene_search, scenes.SCENE_SEARCH_SQL),
+    "top_scene": (scenes.run_top_scene, scenes.TOP_SCENE_SQL),
     "scenes_containing_sample": (scenes.run_scenes_containing_sample, scenes.SCENES_CONTAINING_SAMPLE_SQL),
     "scene_candidates_per_sample": (scenes.run_scene_candidates_per_sample, scenes.SCENE_CANDIDATES_PER_SAMPLE_SQL),
     "best_scene_per_sample": (samples_io.run_best_scene_per_sample, scenes.BEST_SCENE_PER_SAMPLE_SQL),

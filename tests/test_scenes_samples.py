@@ -123,3 +123,15 @@ def test_lcc_false_origin_and_mercator_round_trip(spark):
     box = A.sample_mercator_boxes(df).collect()[0]
     assert box["min_lon"] < -102.0 < box["max_lon"] and box["min_lat"] < 12.0 < box["max_lat"]
     assert np.isclose(box["max_lon"] - box["min_lon"], math.degrees(2000 / 6378137.0))
+
+
+def test_top_scenes_ties_and_missing_cloud(spark):
+    found = spark.createDataFrame([
+        scene("s-b", 20, 7.0), scene("s-a", 20, 9.0),   # newest day shared: smaller id wins
+        scene("s-null", 21, None, hour=1),              # newest of all, but no cloud cover
+        scene("s-c", 3, 2.0), scene("s-d", 3, 2.0),     # equal cloud, same time: smaller id wins
+    ], SCENES).select("scene_id", "ts", "platform", "cloud_cover")
+    picks = {r["criterion"]: r["scene_id"] for r in Z.top_scenes(found).collect()}
+    assert picks == {"newest": "s-null", "least_cloudy": "s-c"}
+    picks = {r["criterion"]: r["scene_id"] for r in Z.top_scenes(found.where("scene_id != 's-null'")).collect()}
+    assert picks == {"newest": "s-a", "least_cloudy": "s-c"}
