@@ -23,8 +23,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Exact medians run in ObjectHashAggregate; the default switches to sort-based
-    # aggregation after 128 keys per task, which every composite exceeds.
+    # collect_list (composite groups) and exact medians (band statistics) run in ObjectHashAggregate;
+    # the default switches to sort-based aggregation after 128 keys per task, which every composite exceeds.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
