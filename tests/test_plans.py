@@ -85,3 +85,21 @@ def test_cube_build_counts_rows_and_out_of_range(spark, sf001):
     rows, out = duckdb.sql(f"SELECT count(*), count(*) FILTER (WHERE {bad}) "
                            f"FROM '{os.path.join(sf001, 'pixel_obs.parquet')}'").fetchall()[0]
     assert (counts["rows_read"], counts["rows_out_of_range"]) == (rows, out)
+
+
+def test_clip_box_filters_reach_the_scan(spark, sf001):
+    from terramosaic.plans.inventory import run_clip_box_observations
+    plan = plan_text(run_clip_box_observations(spark, sf001))
+    scan = [line for line in plan.splitlines() if "PushedFilters" in line or "FileScan parquet" in line]
+    assert any("In(chip_id" in line or "EqualTo(chip_id" in line for line in scan), scan
+
+
+def test_clip_box_same_rows_with_and_without_pushed_filters(spark, sf001):
+    from terramosaic.operators.grid import clip_box
+    obs, chips = S.read_pixel_obs(spark, sf001), S.read_chips(spark, sf001)
+    box = (2_780_000.0, 921_000.0, 2_780_500.0, 921_400.0)
+    pushed = clip_box(obs, chips, *box)
+    joined_only = clip_box(obs, chips, *box, max_pushed_chips=0)
+    assert pushed.count() > 0
+    assert sorted(pushed.collect()) == sorted(joined_only.collect())
+    assert clip_box(obs, chips, -1e9, -1e9, -1e9 + 10, -1e9 + 10).count() == 0   # meets no chip
