@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from terramosaic.llm import exact_dedup, sharding, simhash
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from terramosaic.llm import byte_bpe, exact_dedup, repetition, sharding, simhash, toxicity
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -31,3 +34,32 @@ FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 def run_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints over 3-word shingles differ in at most 3 bits."""
     return simhash.label_near_copies(_documents(spark, sf_dir), shingle=3, max_bits=3)
+
+
+def run_repetition_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Repetition measures of every document, and which documents are kept."""
+    return repetition.repetition_rules(_documents(spark, sf_dir))
+
+
+def run_byte_bpe(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document encoded to byte-level BPE ids and decoded again, as digests."""
+    return byte_bpe.token_digests(_documents(spark, sf_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def _held_out(key: str) -> Column:
+    """A quarter of the documents, whose labels the model never sees."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def train_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> toxicity.FactorizationMachine:
+    """The toxicity model fitted to the labels of the folder, without the held-out documents."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return toxicity.train(docs, labels.where(~_held_out("doc_id")))
+
+
+def run_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    docs = _documents(spark, sf_dir).select("doc_id", "text")
+    return (toxicity.score(docs, train_toxicity(spark, docs, sf_dir))
+            .select("doc_id", _held_out("doc_id").alias("held_out"), "score",
+                    (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")))

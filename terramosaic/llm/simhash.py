@@ -215,7 +215,8 @@ def label_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 3, key:
                       text: str = "text") -> DataFrame:
     """One row per document: key, ``fingerprint`` (16 hex digits) and ``component_id``, its group's smallest key."""
     groups = near_groups(docs, shingle, max_bits, key, text)
-    smallest = groups.groupBy("group").agg(F.min("_key").alias("component_id"))
+    # Written first: a large group can then be split between tasks in the join.
+    smallest = Stage(groups.groupBy("group").agg(F.min("_key").alias("component_id")), "group-keys").rows
     return groups.join(smallest, "group").select(
         F.col("_key").alias(key), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
