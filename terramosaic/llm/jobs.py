@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terramosaic.llm import byte_bpe, exact_dedup, repetition, sharding, simhash, toxicity
+from terramosaic.llm import byte_bpe, exact_dedup, packing, repetition, sharding, simhash, toxicity, warc
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,3 +63,28 @@ def run_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (toxicity.score(docs, train_toxicity(spark, docs, sf_dir))
             .select("doc_id", _held_out("doc_id").alias("held_out"), "score",
                     (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")))
+
+
+def run_web_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page written to web archives, read back and indexed."""
+    return warc.archive_pages(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+
+
+def run_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of every tokenised document lies in the training sequences."""
+    return packing.pack(_documents(spark, sf_dir), word_tokenizer())
+
+
+def word_tokenizer() -> str:
+    """Path of the word-level BPE tokenizer."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+WEB_ARCHIVE_SQL = """
+WITH payloads AS (SELECT page_id, octet_length(encode(coalesce(html, ''))) AS n, sha256(coalesce(html, '')) AS digest FROM pages),
+     firsts AS (SELECT *, min(page_id) OVER (PARTITION BY digest) AS first FROM payloads)
+SELECT page_id, n AS payload_bytes, digest AS payload_digest,
+       CASE WHEN n >= 100 AND first < page_id THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN n >= 100 AND first < page_id THEN first END AS refers_to
+FROM firsts
+"""
