@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = ("pixel_obs", "scenes", "chips", "features", "label_masks", "pixel_scores", "classes", "samples",
-          "sample_labels", "train_log", "documents")
+          "sample_labels", "train_log", "documents", "pages")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
