@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from terramosaic.llm.offsets import with_offset
 from terramosaic.llm.staging import Stage
@@ -28,26 +31,37 @@ PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id
 
 
 class WordTokenizer:
-    """Token ids of texts for a tokenizer whose tokens never cross ASCII white space.
+    """Token ids of texts for a lower-casing tokenizer that splits at white space and keeps runs of letters whole.
 
     Words recur, so each different one is encoded once and looked up afterwards.  Lower-casing A-Z first and
-    setting off the full stop or comma after a word change no id, but leave fewer different words.
+    setting off the full stop or comma after a word change no id, but leave fewer different words.  Words of
+    lower-case letters in composed form need no normalising or splitting, which is most of the work.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self._letters = Tokenizer.from_str(json.dumps(json.loads(definition) | {"normalizer": None, "added_tokens": []}))
+        self._letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self._known: dict[str, bytes] = {}
 
+    def _encode_letters(self, words: list[str]) -> Iterator[bytes]:
+        found = self._letters.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = array("I", found.ids).tobytes()
+        ends = np.cumsum(np.bincount(found.word_ids, minlength=len(words))) * 4
+        return (ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()))
+
     def _ids_of(self, words: list[str]) -> list[bytes]:
         new = [w for w in words if w not in self._known]
         if len(self._known) + len(new) > CACHED_WORDS:
             self._known.clear()
             new = words
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self._known[word] = array("I", found.ids).tobytes()
+        plain = [w for w in new if w.isalpha() and w.islower() and is_normalized("NFC", w)]
+        if plain:
+            self._known.update(zip(plain, self._encode_letters(plain)))
+        other = [w for w in new if w not in self._known]
+        for word, found in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self._known[word] = array("I", found.ids).tobytes()
         return [self._known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
