@@ -123,7 +123,8 @@ def plan(lengths: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> tuple[np.n
             length, rank, count, start = waiting[size].pop()
             most = max((r for r, packs in open_at.items() if packs), default=0)
             fits = most >= size
-            if not fits and (left > room or most < MIN_PIECE or size - most < MIN_PIECE):
+            part = size if fits else min(most, size - MIN_PIECE)
+            if not fits and (left > room or part < MIN_PIECE):
                 n = min(count, max(1, -(-(left - room) // capacity)))
                 first, sequences, most = sequences, sequences + n, capacity
                 room += n * capacity
@@ -133,7 +134,7 @@ def plan(lengths: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> tuple[np.n
                 n = min(count, packs)
                 if packs > n:
                     open_at[most].append((first + n, packs - n))
-                piece = size if fits else most
+                piece = part
             placed.append((length, rank, n, start, piece, first, capacity - most))
             left, room = left - n * piece, room - n * piece
             if most > piece:

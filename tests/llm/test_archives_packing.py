@@ -89,5 +89,5 @@ def test_plan_places_every_length():
         placed, sequences = packing.plan(lengths)
         assert (placed[:, 2] * placed[:, 4]).sum() == sum(n * c for n, c in lengths.items())
         assert (placed[:, 6] + placed[:, 4]).max() <= 2048
-        assert len(placed) < 25 * 2048  # bounded by the lengths, not by the documents
+        assert len(placed) < 64 * 2048  # bounded by the lengths, not by the documents
         assert sequences <= 1.03 * sum(n * c for n, c in lengths.items()) / 2048 + 2
