@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terramosaic.llm import byte_bpe, exact_dedup, packing, repetition, sharding, simhash, toxicity, warc
+from terramosaic.llm import byte_bpe, exact_dedup, packing, personal_data, repetition, sharding, simhash, toxicity, warc
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,3 +88,8 @@ SELECT page_id, n AS payload_bytes, digest AS payload_digest,
        CASE WHEN n >= 100 AND first < page_id THEN first END AS refers_to
 FROM firsts
 """
+
+
+def run_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.span_report(_documents(spark, sf_dir))
