@@ -25,8 +25,8 @@ from terramosaic.llm.staging import Stage
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 MIN_PIECE = 32
-TEXTS_AT_ONCE = 2000
-CACHED_WORDS = 500_000
+TEXTS_AT_ONCE = 500
+CACHED_WORDS = 400_000
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
