@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from ..config import BIN_DAYS, BIN_ORIGIN, BANDS, N_BINS
 from ..functions.bands import floor_int, is_clear, stretch_8bit
 from ..functions.time_bins import bin_index, bin_start, in_bins
-from .dimension import small_dimension
 
 PIXEL_KEYS = ["chip_id", "y", "x"]
 OBS_KEYS = ["chip_id", "scene_id", "y", "x"]
@@ -232,7 +231,7 @@ def class_spectral_profile(composite: DataFrame, label_masks: DataFrame, classes
     per_dn = long.groupBy("class_dn", "bin", "band").agg(
         F.count(F.lit(1)).alias("n"), F.sum("value").cast("double").alias("total"))
     # The class dimension is a legend of a few rows; its size is checked before it is broadcast.
-    names = small_dimension(classes.select(F.col("dn").alias("class_dn"), "name"))
+    names = classes.select(F.col("dn").alias("class_dn"), "name")
     return (per_dn.join(names, "class_dn", "inner")
             .groupBy("name", "bin", "band")
             .agg(F.sum("n").cast("long").alias("n"), F.sum("total").alias("total"))

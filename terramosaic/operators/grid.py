@@ -49,17 +49,15 @@ def pixel_world_coords(obs: DataFrame, chips: DataFrame, cell: float = PIXEL_SIZ
                          F.floor(uy / F.lit(cell)).cast("long").alias("wy"))
 
 
-def clip_box(obs: DataFrame, chips: DataFrame, xmin: float, ymin: float, xmax: float, ymax: float,
-             max_pushed_chips: int = 1000) -> DataFrame:
+def clip_box(obs: DataFrame, chips: DataFrame, xmin: float, ymin: float, xmax: float, ymax: float) -> DataFrame:
     """Observations whose pixel centre lies in ``[xmin, xmax] x [ymin, ymax]`` (grid metres).
 
     Chips are first narrowed to those whose extent meets the box and turned
     into per-chip pixel index ranges; the observation scan is then joined to
-    that short list on ``chip_id`` with the index bounds as a residual.  When
-    at most ``max_pushed_chips`` chips meet the box, their ids and the overall
-    index bounds are also stated as literal filters, which reach the Parquet
-    scan and skip row groups of other chips; the join still applies the exact
-    per-chip bounds.
+    that short list on ``chip_id`` with the index bounds as a residual.  The
+    smallest and largest chip id, row and column among them are also stated as
+    literal filters, which reach the Parquet scan and skip row groups outside;
+    the join still applies the exact per-chip bounds.
     """
     t = affine()
     # Pixel column x has its centre inside [xmin, xmax] when
@@ -71,14 +69,11 @@ def clip_box(obs: DataFrame, chips: DataFrame, xmin: float, ymin: float, xmax: f
     ranges = (chips.select("chip_id", "transform", x_lo.alias("_x_lo"), x_hi.alias("_x_hi"),
                            y_lo.alias("_y_lo"), y_hi.alias("_y_hi"))
               .where((F.col("_x_lo") <= F.col("_x_hi")) & (F.col("_y_lo") <= F.col("_y_hi"))))
-    hits = ranges.select("chip_id", "_x_lo", "_x_hi", "_y_lo", "_y_hi").limit(max_pushed_chips + 1).collect()
-    if len(hits) <= max_pushed_chips:
-        if not hits:
-            obs = obs.where(F.lit(False))
-        else:
-            obs = obs.where(F.col("chip_id").isin([h["chip_id"] for h in hits])
-                            & F.col("x").between(min(h["_x_lo"] for h in hits), max(h["_x_hi"] for h in hits))
-                            & F.col("y").between(min(h["_y_lo"] for h in hits), max(h["_y_hi"] for h in hits)))
+    hit = ranges.agg(F.min("chip_id"), F.max("chip_id"), F.min("_x_lo"), F.max("_x_hi"), F.min("_y_lo"), F.max("_y_hi")).first()
+    if hit[0] is None:
+        obs = obs.where(F.lit(False))
+    else:
+        obs = obs.where(F.col("chip_id").between(*hit[0:2]) & F.col("x").between(*hit[2:4]) & F.col("y").between(*hit[4:6]))
     joined = obs.join(ranges, "chip_id", "inner").where(
         F.col("x").between(F.col("_x_lo"), F.col("_x_hi")) & F.col("y").between(F.col("_y_lo"), F.col("_y_hi")))
     cx, cy = pixel_centre(F.col("x"), F.col("y"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ..config import BAND_MAX, BANDS, INVALID_DN, N_CLASSES, UNLABELLED_DN
 from ..functions.bands import is_clear, is_cloud, is_fill, out_of_range
 from .composite import OBS_KEYS
-from .dimension import small_dimension
 
 
 def valid_label(dn_col: str = "class_dn"):
@@ -95,7 +94,7 @@ def class_histogram(label_masks: DataFrame, classes: DataFrame) -> DataFrame:
     rolled = (lab.rollup("dn", "chip_id").agg(F.count(F.lit(1)).alias("n"), F.grouping("dn").alias("_gdn"))
               .where(F.col("_gdn") == 0).drop("_gdn"))
     share = F.col("n") / F.sum("n").over(_chip_window())
-    names = small_dimension(classes.select("dn", "name"))
+    names = classes.select("dn", "name")
     return rolled.join(names, "dn", "left").select("chip_id", "dn", "name", "n", share.alias("share"))
 
 

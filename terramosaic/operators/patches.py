@@ -29,7 +29,6 @@ from pyspark.sql import types as T
 
 from ..config import SIEVE_MIN_PIXELS
 from ..session import work_path
-from .dimension import small_dimension
 
 _SHIFT = 32
 _LOW = (1 << _SHIFT) - 1
@@ -135,7 +134,7 @@ def border_edges(local: DataFrame, tile: int) -> DataFrame:
     return both.distinct()
 
 
-def merge_labels(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def merge_labels(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as (chip_id, a, b): (chip_id, node, label=min node).
 
     Each round: every node takes the smallest label among itself and its
@@ -144,7 +143,7 @@ def merge_labels(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """
     labels = edges.select("chip_id", F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
     labels = _materialize(labels, "cc-labels")
-    for _ in range(max_rounds):
+    while True:
         via_nb = (edges.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "_nl"),
                              ["chip_id", "b"], "inner")
                   .groupBy("chip_id", F.col("a").alias("node")).agg(F.min("_nl").alias("_m")))
@@ -158,8 +157,7 @@ def merge_labels(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         changed = nxt.where("_changed").limit(1).count()
         labels = nxt.drop("_changed")
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def connected_patches(pixels: DataFrame, tile: int = 256) -> DataFrame:
@@ -222,7 +220,7 @@ def sieve(patches: DataFrame, min_size: int = SIEVE_MIN_PIXELS) -> DataFrame:
 
 def class_map_rows(pixels: DataFrame, classes: DataFrame) -> DataFrame:
     """Attach raster value, name and colour to (chip_id, y, x, class_id) pixels."""
-    lut = small_dimension(classes.select("class_id", "dn", "name", "rgba"))
+    lut = classes.select("class_id", "dn", "name", "rgba")
     return pixels.join(lut, "class_id", "left").select("chip_id", "y", "x", "dn", "name", "rgba")
 
 

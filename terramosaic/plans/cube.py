@@ -6,8 +6,8 @@ Layout under the output folder::
     chips/                               grid attributes of written chips (epsg, transform, h, w)
     manifest/v=<n>/                      committed snapshots of (chip_id, n_rows, fingerprint)
 
-A chip's fingerprint is the row count and the XOR of 64-bit row hashes of its
-observations, both ordinary mergeable aggregates, so fingerprinting costs one
+A chip's fingerprint is the row count and the sum of 64-bit row hashes of its
+observations (rows delivered twice count twice), both ordinary mergeable aggregates, so fingerprinting costs one
 partially aggregated pass.  A run composites only chips whose fingerprint is
 not in the manifest (new or changed chips), writes them with dynamic partition
 overwrite (each chip folder is replaced as a whole at job commit), and only
@@ -27,7 +27,7 @@ from ..config import BANDS
 from ..functions.bands import out_of_range
 from ..operators.composite import PIXEL_KEYS
 from ..operators.series import SERIES, cloudfree_series
-from ..session import work_path
+from ..session import case_sensitive_session, work_path
 from ..sources import tables as S
 from ..sources.storage import HadoopFS, VersionedTable
 
@@ -46,7 +46,7 @@ CUBE_TILE = 256
 MANIFEST = T.StructType([
     T.StructField("chip_id", T.StringType()),
     T.StructField("n_rows", T.LongType()),
-    T.StructField("fingerprint", T.LongType()),
+    T.StructField("fingerprint", T.DecimalType(30, 0)),
 ])
 
 
@@ -58,7 +58,7 @@ def chip_fingerprints(obs: DataFrame) -> DataFrame:
     anyway, so the input check costs no scan of its own.
     """
     row_hash = F.xxhash64(*[F.col(c) for c in obs.columns])
-    return obs.groupBy("chip_id").agg(F.count(F.lit(1)).alias("n_rows"), F.bit_xor(row_hash).alias("fingerprint"),
+    return obs.groupBy("chip_id").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(row_hash.cast("decimal(20,0)")).alias("fingerprint"),
                                       F.count_if(out_of_range("scl", BANDS)).alias("n_out_of_range"))
 
 
@@ -103,8 +103,8 @@ def build_cube(spark: SparkSession, obs: DataFrame, chips: DataFrame, out_dir: s
 
 
 def cube_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The series table in its published form: chip_id, y, x, X."""
-    return read_series(spark, out_dir).select(*PIXEL_KEYS, F.col(SERIES).alias("X"))
+    """The series table in its published form: chip_id, y, x, X (of a case-sensitive session)."""
+    return read_series(case_sensitive_session(spark), out_dir).select(*PIXEL_KEYS, F.col(SERIES).alias("X"))
 
 
 def run_composite_cube(spark: SparkSession, data_dir: str) -> DataFrame:

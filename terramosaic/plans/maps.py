@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..config import GRID_EPSG, PIXEL_SIZE_M
 from ..functions.logits import argmax
 from ..operators import patches as K
-from ..operators.dimension import small_dimension
 from ..session import work_path
 from ..sources import tables as S
 from ..sources.storage import write_table
@@ -73,7 +72,7 @@ def write_class_map(class_pixels: DataFrame, chips: DataFrame, classes: DataFram
     write_table(grid, f"{out_dir}/grid")
     colours = write_table(classes.select("dn", "name", "rgba"), f"{out_dir}/colours")
     written = class_pixels.sparkSession.read.parquet(f"{out_dir}/class_map")
-    return written.join(small_dimension(colours), "dn", "left").select("chip_id", "y", "x", "dn", "name", "rgba")
+    return written.join(colours, "dn", "left").select("chip_id", "y", "x", "dn", "name", "rgba")
 
 
 def run_predict_class_map(spark: SparkSession, data_dir: str, tile: int = 256) -> DataFrame:

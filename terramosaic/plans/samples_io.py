@@ -58,15 +58,15 @@ def samples_geojson(samples: DataFrame, sample_labels: DataFrame) -> DataFrame:
 
 def run_samples_to_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled samples as GeoJSON point features, also written as one FeatureCollection file."""
-    from ..sources.geojson import write_feature_collections
+    from ..sources.geojson import write_feature_collection
     feats = samples_geojson(S.read_samples_table(spark, data_dir), S.read_sample_labels(spark, data_dir))
-    write_feature_collections(feats, work_path(spark, "samples-geojson"))
+    write_feature_collection(feats, work_path(spark, "samples-geojson"))
     return feats
 
 
 def run_features_geojson_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label polygons written as GeoJSON and read back with an explicit schema."""
-    from ..sources.geojson import label_features_to_geojson, read_label_features, write_feature_collections
+    from ..sources.geojson import label_features_to_geojson, read_label_features, write_feature_collection
     path = work_path(spark, "features-geojson")
-    write_feature_collections(label_features_to_geojson(S.read_features(spark, data_dir)), path)
+    write_feature_collection(label_features_to_geojson(S.read_features(spark, data_dir)), path)
     return read_label_features(spark, path)

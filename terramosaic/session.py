@@ -47,6 +47,15 @@ def build_session(master: str | None = None, app_name: str = "terramosaic",
     return builder.getOrCreate()
 
 
+def case_sensitive_session(spark: SparkSession) -> SparkSession:
+    """A session of its own for tables whose column names differ only in case, like ``x`` and ``X``."""
+    session = spark.newSession()
+    for name in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+        session.conf.set(name, spark.conf.get(name))
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -44,32 +44,36 @@ def polygon_geometry(rings: str) -> Column:
 _TEXT = T.StructType([T.StructField("value", T.StringType())])
 
 
-def _collections(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parts: list[str] = []
+_HEAD, _TAIL = '{"type":"FeatureCollection","features":[', "]}"
+
+
+def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Head, one feature per line with a comma before all but the first, tail."""
+    yield pd.DataFrame({"value": [_HEAD]})
+    comma = ""
     for pdf in batches:
-        parts.extend(pdf["feature"].tolist())
-    if parts:
-        yield pd.DataFrame({"value": ['{"type":"FeatureCollection","features":[' + ",".join(parts) + "]}"]})
+        values = "," + pdf["feature"]
+        if len(values):
+            values.iloc[0] = comma + pdf["feature"].iloc[0]
+            comma = ","
+        yield pd.DataFrame({"value": values})
+    yield pd.DataFrame({"value": [_TAIL]})
+
 
+def write_feature_collection(features: DataFrame, path: str) -> None:
+    """Write a ``feature`` JSON-text column as one FeatureCollection file, a feature per line.
 
-def write_feature_collections(features: DataFrame, path: str, single_file_max_rows: int = 200_000) -> int:
-    """Write a ``feature`` JSON-text column as FeatureCollection part files; returns the number of features."""
-    n = features.count()
-    col = features.select("feature")
-    if n <= single_file_max_rows:
-        col = col.coalesce(1)
-    col.mapInPandas(_collections, _TEXT).write.mode("overwrite").text(path)
-    return n
+    The features are made in parallel; a single task only writes the finished lines, batch by batch.
+    """
+    features.select("feature").repartition(1).mapInPandas(_lines, _TEXT).write.mode("overwrite").text(path)
 
 
-def collection_schema(properties: T.StructType, geometry: T.DataType) -> T.StructType:
-    feature = T.StructType([
+def feature_schema(properties: T.StructType, geometry: T.DataType) -> T.StructType:
+    return T.StructType([
         T.StructField("type", T.StringType()),
         T.StructField("geometry", geometry),
         T.StructField("properties", properties),
     ])
-    return T.StructType([T.StructField("type", T.StringType()),
-                         T.StructField("features", T.ArrayType(feature))])
 
 
 POLYGON = T.StructType([T.StructField("type", T.StringType()),
@@ -82,12 +86,12 @@ FEATURE_PROPERTIES = T.StructType([
 ])
 
 
-def read_feature_collections(spark: SparkSession, path: str, properties: T.StructType,
-                             geometry: T.DataType) -> DataFrame:
-    """Features of every collection under ``path`` (columns: geometry, properties)."""
-    schema = collection_schema(properties, geometry)
-    fc = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
-    return fc.select(F.explode("features").alias("f")).select("f.geometry", "f.properties")
+def read_feature_collection(spark: SparkSession, path: str, properties: T.StructType,
+                            geometry: T.DataType) -> DataFrame:
+    """Features of the collection written to ``path`` (columns: geometry, properties), read line by line."""
+    lines = spark.read.text(path).where(~F.col("value").isin(_HEAD, _TAIL))
+    feature = F.from_json(F.regexp_replace("value", "^,", ""), feature_schema(properties, geometry), {"mode": "FAILFAST"})
+    return lines.select(feature.alias("f")).select("f.geometry", "f.properties")
 
 
 def label_features_to_geojson(features: DataFrame) -> DataFrame:
@@ -97,7 +101,7 @@ def label_features_to_geojson(features: DataFrame) -> DataFrame:
 
 def read_label_features(spark: SparkSession, path: str) -> DataFrame:
     """Label polygons back from GeoJSON: feature_id, chip_id, class, rings."""
-    f = read_feature_collections(spark, path, FEATURE_PROPERTIES, POLYGON)
+    f = read_feature_collection(spark, path, FEATURE_PROPERTIES, POLYGON)
     rings = F.transform(F.col("geometry.coordinates"),
                         lambda ring: F.transform(ring, lambda p: F.struct(p[0].alias("x"), p[1].alias("y"))))
     return f.select("properties.feature_id", "properties.chip_id", "properties.class",

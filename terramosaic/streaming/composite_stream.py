@@ -1,128 +1,103 @@
-"""Incremental 14-day cloud-free composites with Structured Streaming.
-
-Observation files arrive in a folder.  The stream
-
-* shifts event time by one microsecond (``ts_edge = ts - 1 us``) so that the
-  tumbling ``window`` (closed on the left) reproduces bins closed on the right;
-* watermarks ``ts_edge``;
-* groups by 14-day windows anchored ``startTime = 2 days`` after the Unix epoch
-  (2021-10-30 is day 18930, and 18930 mod 14 = 2) and the pixel, keeping the
-  distinct observations of each (window, pixel) as state: copies delivered in
-  different files collapse in ``array_distinct``, so no separate
-  de-duplication state is needed;
-* reduces each finished group with the batch composite's own median code;
-* appends each (pixel, bin) once, when the watermark passes the bin's end, to
-  a Parquet file sink whose checkpoint makes restarts exactly-once.
-
-A finite replay ends with bins the watermark has not passed yet.
-:func:`close_open_bins` finalises those from the source files in one batch
-pass restricted to the open bins (the scan is pruned on ``ts``), writing them
-beside the stream output; :func:`read_composites` returns both parts.
+"""14-day cloud-free composites kept current while observation files arrive, in any order.
+
+Layout under the output folder::
+
+    rows/batch=<id>/bin=<k>/      observations of bins still open, one folder per streaming batch
+    late/batch=<id>/              observations that came after their bin was closed
+    composites/bins=<k>-<k>.../   finished bins, written once and never again
+    checkpoint/                   progress of the stream
+
+The stream only files the rows of each new file under their bin.  A batch that is repeated after a stop
+overwrites its own folder, so no row is lost or counted twice, and no bin's rows are kept in memory.  A bin is
+composited by the batch composite when it closes: at the end of the input, or once rows newer than its end by a
+given delay have been seen.  Spark's commit marker makes a group of closed bins visible as a whole.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
 
 from ..config import BANDS, BIN_DAYS, BIN_ORIGIN, N_BINS
-from ..functions.bands import is_clear
-from ..functions.time_bins import in_bins
-from ..operators.composite import BIN_KEYS, cloudfree_composite, composite_from_groups
+from ..functions.time_bins import bin_index, in_bins
+from ..operators.composite import cloudfree_composite
 from ..sources.storage import HadoopFS
 from ..sources.tables import PIXEL_OBS
 
+log = logging.getLogger(__name__)
+
 OUT_COLS = ["chip_id", "y", "x", "bin", "bin_start", *BANDS]
+FILED = T.StructType([*PIXEL_OBS.fields, T.StructField("bin", T.IntegerType())])
+
+
+def _closings(spark: SparkSession, out_dir: str) -> list[str]:
+    """Names of the complete folders of finished bins."""
+    fs = HadoopFS(spark)
+    return [n for n in fs.list_dirs(f"{out_dir}/composites") if fs.exists(f"{out_dir}/composites/{n}/_SUCCESS")]
+
+
+def closed_bins(spark: SparkSession, out_dir: str) -> set[int]:
+    return {int(k) for name in _closings(spark, out_dir) for k in name.removeprefix("bins=").split("-")}
 
 
-def _epoch_day_offset(origin: _dt.datetime, days: int) -> int:
-    epoch = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
-    return (origin - epoch).days % days
+def file_rows(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
+    """Read all new files of ``source`` and file their rows by bin; rows of closed bins go to ``late``."""
+    closed = sorted(closed_bins(spark, out_dir))
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(in_bins("ts")).withColumn("bin", bin_index("ts").cast("int"))
+        (rows.where(~F.col("bin").isin(closed)).write.mode("overwrite").partitionBy("bin")
+         .parquet(f"{out_dir}/rows/batch={batch_id}"))
+        if closed:
+            late = f"{out_dir}/late/batch={batch_id}"
+            rows.where(F.col("bin").isin(closed)).write.mode("overwrite").parquet(late)
+            count = batch.sparkSession.read.parquet(late).count()
+            if count:
+                log.warning("%d rows came after their bin was closed; they are kept in %s", count, late)
 
-def composite_stream(spark: SparkSession, source: str, delay: str = "1 day", origin: _dt.datetime = BIN_ORIGIN,
-                     days: int = BIN_DAYS, n_bins: int = N_BINS, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of finished composite bins read from the observation files in ``source``."""
     reader = spark.readStream.schema(PIXEL_OBS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    obs = reader.parquet(source)
-    edge = obs.withColumn("ts_edge", F.col("ts") - F.expr("INTERVAL 1 MICROSECOND")).withWatermark("ts_edge", delay)
-    binned = edge.where(in_bins("ts", origin, days, n_bins))
-    window = F.window("ts_edge", f"{days} days", startTime=f"{_epoch_day_offset(origin, days)} days")
-    entry = F.struct(F.col("scene_id"), is_clear("scl").alias("clear"), *[F.col(b) for b in BANDS])
-    grouped = binned.groupBy(window.alias("w"), "chip_id", "y", "x").agg(
-        F.array_distinct(F.collect_list(entry)).alias("obs"))
-    origin_s = int((origin - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)).total_seconds())
-    bin_no = ((F.unix_seconds(F.col("w.start")) - F.lit(origin_s)) / F.lit(days * 86400)).cast("int")
-    groups = grouped.select("chip_id", "y", "x", bin_no.alias("bin"), "obs")
-    return composite_from_groups(groups, "cloudfree", BANDS, origin, days)
-
-
-def start_composite_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, delay: str = "1 day",
-                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the stream appending finished bins to the Parquet folder ``sink``."""
-    stream = composite_stream(spark, source, delay, max_files_per_trigger=max_files_per_trigger)
-    writer = (stream.writeStream.format("parquet")
-              .option("path", sink).option("checkpointLocation", checkpoint).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def final_watermark(query: StreamingQuery) -> _dt.datetime | None:
-    """Event-time watermark reached by a stopped or drained query (None before any data)."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    return _dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=_dt.timezone.utc)
-
-
-def close_open_bins(spark: SparkSession, source: str, closed: str, watermark: _dt.datetime | None,
-                    emitted: DataFrame | None = None, origin: _dt.datetime = BIN_ORIGIN, days: int = BIN_DAYS,
-                    n_bins: int = N_BINS) -> None:
-    """Finalise at end of input the bins the stream's watermark has not passed (bins ending after it)."""
-    first_open = 0
-    if watermark is not None:
-        passed = (watermark - origin) // _dt.timedelta(days=days)
-        first_open = max(0, min(n_bins, passed))
-    # Start one bin early and drop keys the stream already emitted, so a bin whose end sits
-    # exactly on the watermark is neither lost nor written twice.
-    first_open = max(0, first_open - 1)
-    lo = origin + _dt.timedelta(days=days * first_open)
-    obs = spark.read.schema(PIXEL_OBS).parquet(source).where(F.col("ts") > F.lit(lo))
-    late = cloudfree_composite(obs).where(F.col("bin") >= first_open)
-    if emitted is not None:
-        done = emitted.where(F.col("bin") >= first_open).select(*BIN_KEYS)
-        late = late.join(done, BIN_KEYS, "left_anti")
-    late.select(*OUT_COLS).write.mode("overwrite").parquet(closed)
-
-
-def read_composites(spark: SparkSession, sink: str, closed: str | None = None) -> DataFrame:
-    """Everything emitted: the stream's bins plus the bins closed at end of input."""
-    out = spark.read.parquet(sink).select(*OUT_COLS)
-    if closed and HadoopFS(spark).exists(closed):
-        out = out.unionByName(spark.read.parquet(closed).select(*OUT_COLS))
-    return out
-
-
-def maintain_composites(spark: SparkSession, source: str, out_dir: str, delay: str = "1 day",
+    (reader.parquet(source).writeStream.foreachBatch(store).option("checkpointLocation", f"{out_dir}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def close_bins(spark: SparkSession, out_dir: str, delay: dt.timedelta | None = None) -> None:
+    """Composite the open bins that ended at least ``delay`` before the newest row, or all of them without a delay."""
+    if not HadoopFS(spark).exists(f"{out_dir}/rows"):
+        return
+    rows = spark.read.schema(FILED).option("basePath", f"{out_dir}/rows").parquet(f"{out_dir}/rows")
+    bins = set(range(N_BINS))
+    if delay is not None:
+        newest = rows.agg(F.unix_seconds(F.max("ts"))).first()[0]
+        last = BIN_ORIGIN.timestamp() + delay.total_seconds()
+        bins = {k for k in bins if newest is not None and last + (k + 1) * BIN_DAYS * 86400 <= newest}
+    bins = sorted(bins - closed_bins(spark, out_dir))
+    if bins:
+        (cloudfree_composite(rows.where(F.col("bin").isin(bins)).select(*PIXEL_OBS.names)).select(*OUT_COLS)
+         .write.mode("overwrite").parquet(f"{out_dir}/composites/bins={'-'.join(map(str, bins))}"))
+
+
+def read_composites(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All finished bins."""
+    empty = cloudfree_composite(spark.createDataFrame([], PIXEL_OBS)).select(*OUT_COLS)
+    paths = [f"{out_dir}/composites/{name}" for name in _closings(spark, out_dir)]
+    return spark.read.schema(empty.schema).parquet(*paths) if paths else empty
+
+
+def maintain_composites(spark: SparkSession, source: str, out_dir: str, delay: dt.timedelta | None = None,
                         max_files_per_trigger: int | None = None, close: bool = True) -> DataFrame:
-    """Run the composite stream over ``source`` until no new file is left, then return all emitted bins.
+    """Take in the new files of ``source`` and return all finished bins.
 
-    ``out_dir`` holds the sink, the checkpoint and the bins closed at end of
-    input.  Re-running with the same ``out_dir`` resumes from the checkpoint:
-    files already processed are not read again and no bin is emitted twice.
-    With ``close`` the bins still open at the end are finalised (for a replay
-    of a finished archive); a live feed leaves them to later files.
+    Running again with the same ``out_dir`` goes on where the last run stopped.  With ``close`` the input is
+    complete and every bin is finished.  A live feed sets ``close=False`` and a ``delay`` by which rows may come
+    late; without a delay its bins stay open.
     """
-    query = start_composite_stream(spark, source, f"{out_dir}/sink", f"{out_dir}/checkpoint", delay,
-                                   max_files_per_trigger=max_files_per_trigger)
-    query.awaitTermination()
-    if close:
-        emitted = spark.read.parquet(f"{out_dir}/sink") if HadoopFS(spark).exists(f"{out_dir}/sink") else None
-        close_open_bins(spark, source, f"{out_dir}/closed", final_watermark(query), emitted)
-    return read_composites(spark, f"{out_dir}/sink", f"{out_dir}/closed")
+    file_rows(spark, source, out_dir, max_files_per_trigger)
+    if close or delay is not None:
+        close_bins(spark, out_dir, None if close else delay)
+    return read_composites(spark, out_dir)

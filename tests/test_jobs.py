@@ -88,11 +88,32 @@ def test_streaming_composite_survives_restart(spark, sf001):
     edges = [dt.datetime(2021, 1, 1, tzinfo=UTC)] + [dt.datetime(2021 + (m > 12), (m - 1) % 12 + 1, 1, tzinfo=UTC)
                                                       for m in range(11, 19)] + [dt.datetime(2030, 1, 1, tzinfo=UTC)]
     months = list(zip(edges, edges[1:]))
+    months.reverse()                                                               # newest rows come first
     _feed(spark, obs, "ts", feed, months[:4])
-    maintain_composites(spark, feed, out, max_files_per_trigger=1, close=False)    # stopped part-way
+    assert maintain_composites(spark, feed, out, max_files_per_trigger=2, close=False).count() == 0  # stopped part-way
     _feed(spark, obs, "ts", feed, months[4:])
-    result = maintain_composites(spark, feed, out, max_files_per_trigger=1)        # resumed from checkpoint
+    result = maintain_composites(spark, feed, out, max_files_per_trigger=2)        # resumed from checkpoint
     assert_same(result, CLOUDFREE_COMPOSITE_SQL, sf001)
+    _feed(spark, obs, "ts", feed, months[5:6])                                     # too late: closed bins don't change
+    assert_same(maintain_composites(spark, feed, out), CLOUDFREE_COMPOSITE_SQL, sf001)
+    assert spark.read.parquet(f"{out}/late").count() > 0
+
+
+def test_live_feed_closes_bins_after_the_delay(spark, sf001):
+    feed, out = work_path(spark, "feed"), work_path(spark, "stream")
+    S.read_pixel_obs(spark, sf001).where(F.col("ts") < F.lit(dt.datetime(2021, 12, 20, tzinfo=UTC))).write.parquet(feed)
+    result = maintain_composites(spark, feed, out, delay=dt.timedelta(days=1), close=False)
+    assert {r.bin for r in result.select("bin").distinct().collect()} == {0, 1, 2}
+
+
+def test_tables_with_x_and_upper_case_x_can_be_written(spark, data_root):
+    from terramosaic.plans import cube, labels
+    small = os.path.join(data_root, "sf0.001")
+    for job in (cube.run_composite_cube, labels.run_labelled_training_set):
+        result = job(spark, small)
+        path = work_path(spark, "written")
+        result.write.parquet(path)
+        assert {"x", "X"} <= set(result.sparkSession.read.parquet(path).columns)
 
 
 def test_catalog_upsert_survives_restart(spark, sf001):

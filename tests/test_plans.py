@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from terramosaic.operators import scenes as Z
 from terramosaic.operators.composite import cloudfree_composite
 from terramosaic.operators.series import cloudfree_series
@@ -91,15 +93,18 @@ def test_clip_box_filters_reach_the_scan(spark, sf001):
     from terramosaic.plans.inventory import run_clip_box_observations
     plan = plan_text(run_clip_box_observations(spark, sf001))
     scan = [line for line in plan.splitlines() if "PushedFilters" in line or "FileScan parquet" in line]
-    assert any("In(chip_id" in line or "EqualTo(chip_id" in line for line in scan), scan
+    assert any("GreaterThanOrEqual(chip_id" in line for line in scan), scan
 
 
-def test_clip_box_same_rows_with_and_without_pushed_filters(spark, sf001):
+def test_clip_box_keeps_pixels_with_centre_inside(spark, sf001):
     from terramosaic.operators.grid import clip_box
     obs, chips = S.read_pixel_obs(spark, sf001), S.read_chips(spark, sf001)
     box = (2_780_000.0, 921_000.0, 2_780_500.0, 921_400.0)
     pushed = clip_box(obs, chips, *box)
-    joined_only = clip_box(obs, chips, *box, max_pushed_chips=0)
+    t = F.col("transform")
+    every = obs.join(chips.select("chip_id", "transform"), "chip_id").select(
+        *obs.columns, (t[2] + t[0] * (F.col("x") + 0.5)).alias("cx"), (t[5] + t[4] * (F.col("y") + 0.5)).alias("cy"))
+    inside = every.where(F.col("cx").between(box[0], box[2]) & F.col("cy").between(box[1], box[3]))
     assert pushed.count() > 0
-    assert sorted(pushed.collect()) == sorted(joined_only.collect())
+    assert sorted(pushed.collect(), key=str) == sorted(inside.collect(), key=str)
     assert clip_box(obs, chips, -1e9, -1e9, -1e9 + 10, -1e9 + 10).count() == 0   # meets no chip
