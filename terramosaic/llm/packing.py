@@ -25,8 +25,10 @@ from terramosaic.llm.staging import Stage
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 MIN_PIECE = 32
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 1000
 CACHED_WORDS = 400_000
+# ASCII signs between a letter and white space.  Apostrophes begin contractions and stay where they are.
+AFTER_WORD = r"(\pL)([!-&(-/:-@\[-`{-~]+)(\s|$)"
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
@@ -34,7 +36,7 @@ class WordTokenizer:
     """Token ids of texts for a lower-casing tokenizer that splits at white space and keeps runs of letters whole.
 
     Words recur, so each different one is encoded once and looked up afterwards.  Lower-casing A-Z first and
-    setting off the full stop or comma after a word change no id, but leave fewer different words.  Words of
+    setting off the signs after a word change no id, but leave fewer different words.  Words of
     lower-case letters in composed form need no normalising or splitting, which is most of the work.
     """
 
@@ -66,7 +68,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """One array of 32-bit ids for each text."""
-        plain = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])(\s|$)", r"\1 \2\3")
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), AFTER_WORD, r"\1 \2\3")
         words = pc.ascii_split_whitespace(plain)
         coded = words.flatten().dictionary_encode()
         found = self._ids_of(coded.dictionary.to_pylist())
