@@ -19,12 +19,14 @@ chip may hold a large share of all rows) across every task.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import BIN_DAYS, BIN_ORIGIN, BANDS, N_BINS
+from ..config import BIN_DAYS, BIN_ORIGIN, BANDS, GRID_EPSG, N_BINS, NORM_EPS, PIXEL_SIZE_M
 from ..functions.bands import floor_int, is_clear, stretch_8bit
+from ..functions.geo import utc_date
 from ..functions.time_bins import bin_index, bin_start, in_bins
 
 PIXEL_KEYS = ["chip_id", "y", "x"]
@@ -34,7 +36,7 @@ BIN_KEYS = ["chip_id", "y", "x", "bin"]
 
 def pixel_bin_groups(obs: DataFrame, origin: _dt.datetime = BIN_ORIGIN, days: int = BIN_DAYS,
                      n_bins: int = N_BINS, bands: tuple[str, ...] = BANDS, keep_all_pixels: bool = False,
-                     tile: int | None = None) -> DataFrame:
+                     tile: int | None = None, pixels: DataFrame | None = None) -> DataFrame:
     """One row per (chip_id, y, x, bin) holding the bin's distinct observations as an array ``obs``.
 
     Each element is ``struct(scene_id, clear, bands...)``.  Rows equal on
@@ -57,6 +59,9 @@ def pixel_bin_groups(obs: DataFrame, origin: _dt.datetime = BIN_ORIGIN, days: in
     holds whole blocks, so a table written partitioned by chip gets about one
     file per block rather than one per task and chip; a block bounds the
     largest unit of work just as a pixel does.
+
+    ``pixels`` (``PIXEL_KEYS``) restricts the work to those pixels.  They are matched after the
+    partitioning on the pixel key, which the match and the grouping share.
     """
     entry = F.struct(F.col("scene_id"), is_clear("scl").alias("clear"), *[F.col(b) for b in bands])
     if keep_all_pixels:
@@ -71,6 +76,8 @@ def pixel_bin_groups(obs: DataFrame, origin: _dt.datetime = BIN_ORIGIN, days: in
                        F.floor(F.col("x") / tile).cast("int").alias("_tx"))
     block_keys = ["_ty", "_tx"] if tile else []
     df = df.repartition(*(["chip_id", *block_keys] if tile else PIXEL_KEYS))
+    if pixels is not None:
+        df = df.join(pixels.select(*PIXEL_KEYS), PIXEL_KEYS, "left_semi")
     return df.groupBy(*block_keys, *BIN_KEYS).agg(F.array_distinct(F.collect_list("_entry")).alias("obs"))
 
 
@@ -94,7 +101,7 @@ def _band_values(source: str, band: str) -> Column:
 
 def composite_from_groups(groups: DataFrame, mode: str = "cloudfree", bands: tuple[str, ...] = BANDS,
                           origin: _dt.datetime = BIN_ORIGIN, days: int = BIN_DAYS) -> DataFrame:
-    """Reduce each (chip_id, y, x, bin) group of observations to one value per band.
+    """Reduce each group of observations (column ``obs``, the other columns are its keys) to one value per band.
 
     ``mode``: ``cloudfree`` (clear median, else all-row median, floored to int),
     ``masked`` (clear median as double, NULL without clear values) or ``all``
@@ -110,7 +117,7 @@ def composite_from_groups(groups: DataFrame, mode: str = "cloudfree", bands: tup
     """
     if mode not in ("cloudfree", "masked", "all"):
         raise ValueError(f"unknown composite mode {mode!r}")
-    keys = [c for c in ("_ty", "_tx") if c in groups.columns] + BIN_KEYS
+    keys = [c for c in groups.columns if c != "obs"]
     if mode == "all":
         staged = groups.select(*keys, *[_band_values("obs", b).alias(f"_s_{b}") for b in bands])
     else:
@@ -122,7 +129,7 @@ def composite_from_groups(groups: DataFrame, mode: str = "cloudfree", bands: tup
         if mode == "cloudfree":
             value = floor_int(F.coalesce(value, array_median(_band_values("obs", b))))
         cols.append(value.alias(b))
-    if mode == "cloudfree":
+    if mode == "cloudfree" and "bin" in keys:
         return staged.select(*keys, bin_start("bin", origin, days).alias("bin_start"), *cols)
     return staged.select(*keys, *cols)
 
@@ -162,11 +169,16 @@ def composite_quality(obs: DataFrame, **bin_args) -> DataFrame:
     ).withColumn("clear_share", F.col("n_clear") / F.col("n_rows")))
 
 
-def composite_long_values(composite: DataFrame, ids: list[str] | None = None,
-                          bands: tuple[str, ...] = BANDS) -> DataFrame:
-    """Unpivot a band-wide composite to (ids..., band, value) rows."""
-    ids = ids if ids is not None else BIN_KEYS
-    return composite.unpivot(ids, list(bands), "band", "value")
+def per_band(rows: DataFrame, keys: list[str], measures: Callable[[str], list[Column]],
+             bands: tuple[str, ...] = BANDS) -> DataFrame:
+    """One row per (keys..., band) with the aggregates ``measures(band)``; the first must be the count ``n``.
+
+    All bands are aggregated side by side in one pass; only the few result rows are then turned into one row
+    per band.  Bands without a value are left out.
+    """
+    wide = rows.groupBy(*keys).agg(*[F.struct(*measures(b)).alias(f"_{b}") for b in bands])
+    each = F.array(*[F.struct(F.lit(b).alias("band"), F.col(f"_{b}").alias("m")) for b in bands])
+    return wide.select(*keys, F.explode(each).alias("_e")).select(*keys, "_e.band", "_e.m.*").where(F.col("n") > 0)
 
 
 def band_stats(composite: DataFrame, bands: tuple[str, ...] = BANDS) -> DataFrame:
@@ -176,13 +188,12 @@ def band_stats(composite: DataFrame, bands: tuple[str, ...] = BANDS) -> DataFram
     reflectance is uint16, so the buffer is bounded by 65,536 entries per group
     whatever the chip size, and it merges across map-side partial aggregates.
     """
-    long = composite_long_values(composite, ["chip_id"], bands).where(F.col("value").isNotNull())
-    return long.groupBy("chip_id", "band").agg(
-        F.min("value").cast("int").alias("min_value"),
-        F.max("value").cast("int").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-        F.median("value").cast("double").alias("median_value"),
-    )
+    return per_band(composite, ["chip_id"], lambda b: [
+        F.count(b).alias("n"),
+        F.min(b).cast("int").alias("min_value"),
+        F.max(b).cast("int").alias("max_value"),
+        F.avg(b).alias("mean_value"),
+        F.median(b).cast("double").alias("median_value")], bands).drop("n")
 
 
 def rgb_preview(composite: DataFrame, top: float = 3000.0) -> DataFrame:
@@ -203,36 +214,47 @@ def approx_band_quantiles(obs: DataFrame, probs: tuple[float, ...] = (0.1, 0.5,
     error 1/accuracy) that merges map-side, so a hot chip costs no more memory
     than a small one.  Duplicates are included by definition.
     """
-    clear = obs.where(is_clear("scl")).select("chip_id", *bands)
-    long = clear.unpivot(["chip_id"], list(bands), "band", "value").where(F.col("value").isNotNull())
-    q = F.percentile_approx("value", list(probs), accuracy)
-    out = long.groupBy("chip_id", "band").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+    q = per_band(obs.where(is_clear("scl")), ["chip_id"], lambda b: [
+        F.count(b).alias("n"), F.percentile_approx(b, list(probs), accuracy).alias("q")], bands)
     names = [f"q{int(round(p * 100)):02d}" for p in probs]
-    return out.select("chip_id", "band", "n",
-                      *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(names)])
+    return q.select("chip_id", "band", "n", *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(names)])
 
 
-def band_normalise_stats(composite: DataFrame, eps: float = 1e-5, bands: tuple[str, ...] = BANDS) -> DataFrame:
+def band_normalise_stats(composite: DataFrame, eps: float = NORM_EPS, bands: tuple[str, ...] = BANDS) -> DataFrame:
     """Per-band count, mean and population variance of composite values, and 1/sqrt(var + eps)."""
-    long = composite_long_values(composite, [], bands).where(F.col("value").isNotNull())
-    return long.groupBy("band").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("value").alias("mean"),
-        F.var_pop("value").alias("var_pop"),
-    ).withColumn("scale", F.lit(1.0) / F.sqrt(F.col("var_pop") + F.lit(eps)))
+    stats = per_band(composite, [], lambda b: [
+        F.count(b).alias("n"), F.avg(b).alias("mean"), F.var_pop(b).alias("var_pop")], bands)
+    return stats.withColumn("scale", F.lit(1.0) / F.sqrt(F.col("var_pop") + F.lit(eps)))
 
 
 def class_spectral_profile(composite: DataFrame, label_masks: DataFrame, classes: DataFrame,
                            bands: tuple[str, ...] = BANDS) -> DataFrame:
     """Mean composite value per (class name, bin, band) over pixels with a valid raster label."""
     labels = label_masks.where(F.col("class_dn").between(1, 10)).select("chip_id", "y", "x", "class_dn")
-    labelled = composite.join(labels, PIXEL_KEYS, "inner")
-    long = composite_long_values(labelled, ["class_dn", "bin"], bands).where(F.col("value").isNotNull())
-    per_dn = long.groupBy("class_dn", "bin", "band").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("value").cast("double").alias("total"))
-    # The class dimension is a legend of a few rows; its size is checked before it is broadcast.
+    per_dn = per_band(composite.join(labels, PIXEL_KEYS, "inner"), ["class_dn", "bin"], lambda b: [
+        F.count(b).alias("n"), F.sum(b).cast("double").alias("total")], bands)
     names = classes.select(F.col("dn").alias("class_dn"), "name")
     return (per_dn.join(names, "class_dn", "inner")
             .groupBy("name", "bin", "band")
             .agg(F.sum("n").cast("long").alias("n"), F.sum("total").alias("total"))
             .select("name", "bin", "band", "n", (F.col("total") / F.col("n")).alias("mean_value")))
+
+
+def monthly_mosaic(obs: DataFrame, chips: DataFrame, epsg: int = GRID_EPSG, cell: float = PIXEL_SIZE_M,
+                   bands: tuple[str, ...] = BANDS) -> DataFrame:
+    """Cloud-free composite per calendar month on the world grid: month, wx, wy, chip_id, one int per band.
+
+    Chips on another grid than ``epsg`` are left out.  Where chips overlap, the smallest chip id with an
+    observation in the cell and month supplies every band.  Observations are shuffled once, on the cell.
+    """
+    t = F.col("transform")
+    entry = F.struct("chip_id", "scene_id", "y", "x", is_clear("scl").alias("clear"), *bands)
+    cells = obs.join(chips.where(F.col("epsg") == epsg).select("chip_id", "transform"), "chip_id").select(
+        F.trunc(utc_date("ts"), "month").alias("month"),
+        F.floor((t[2] + t[0] * F.col("x")) / cell).cast("long").alias("wx"),
+        F.floor((t[5] + t[4] * F.col("y")) / cell).cast("long").alias("wy"), entry.alias("_entry"))
+    seen = cells.repartition("wx", "wy").groupBy("month", "wx", "wy").agg(
+        F.array_distinct(F.collect_list("_entry")).alias("_all"))
+    first = seen.withColumn("chip_id", F.array_min(F.transform("_all", lambda o: o["chip_id"])))
+    own = F.filter("_all", lambda o: o["chip_id"] == F.col("chip_id"))
+    return composite_from_groups(first.select("month", "wx", "wy", "chip_id", own.alias("obs")), "cloudfree", bands)

@@ -21,7 +21,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.geo import mercator_box, parse_iso_date, utc_date
+from ..functions.geo import mercator_box, mercator_xy, parse_iso_date, utc_date
 
 SCENE_COLS = ["scene_id", "ts", "platform", "min_lon", "min_lat", "max_lon", "max_lat", "cloud_cover"]
 
@@ -197,6 +197,29 @@ def best_scene_per_sample(samples: DataFrame, scenes: DataFrame, buffer_m: float
             .select("uid", "b.scene_id", "b.ts", "b.cloud_cover"))
 
 
+def sample_images(samples: DataFrame, scenes: DataFrame, pixels: DataFrame, buffer_m: float = 1000.0,
+                  pixel_size: float = 100.0, block: int = 64) -> DataFrame:
+    """Pixels of each sample's best scene with their centre in its box: uid, scene_id, wx, wy, red, green, blue.
+
+    Boxes and pixels meet on (scene, block of ``block x block`` pixels), of which a box touches few, and the
+    exact test follows.  Samples without a best scene, or without pixels in it, have no rows.
+    """
+    best = best_scene_per_sample(samples, scenes, buffer_m).where(F.col("scene_id").isNotNull()).select("uid", "scene_id")
+    x, y = mercator_xy("longitude", "latitude")
+    side = pixel_size * block
+
+    def blocks(centre: Column) -> Column:
+        return F.explode(F.sequence(F.floor((centre - buffer_m) / side), F.floor((centre + buffer_m) / side)))
+
+    boxes = (samples.select("uid", x.alias("_x"), y.alias("_y")).join(best, "uid")
+             .withColumn("_bx", blocks(F.col("_x"))).withColumn("_by", blocks(F.col("_y"))))
+    placed = pixels.select("*", F.floor(F.col("wx") / block).alias("_bx"), F.floor(F.col("wy") / block).alias("_by"))
+    inside = ((F.abs(pixel_size * (F.col("wx") + 0.5) - F.col("_x")) <= buffer_m)
+              & (F.abs(pixel_size * (F.col("wy") + 0.5) - F.col("_y")) <= buffer_m))
+    found = boxes.join(placed, ["scene_id", "_bx", "_by"]).where(inside)
+    return found.dropDuplicates(["uid", "wx", "wy"]).select("uid", "scene_id", "wx", "wy", "red", "green", "blue")
+
+
 def scene_match_rate(samples: DataFrame, scenes: DataFrame, buffer_m: float = 1000.0, window_days: int = 15,
                      max_cloud: float = 25.0, cell_deg: float = 1.0) -> DataFrame:
     """Samples matched at each stage: all, any containing scene, a candidate, a chosen (containing) candidate."""

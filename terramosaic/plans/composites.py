@@ -14,8 +14,8 @@ from ..sources import tables as S
 
 # Reference SQL (DuckDB dialect) over views named like the input tables.  The test-suite runs
 # each statement and compares it with the Spark job; they restate the definitions, not the plans.
-_BANDS_SQL = ["b02", "b03", "b04", "b05", "b06", "b07", "b08", "b8a", "b11", "b12"]
-_CLEAR_SQL = "scl NOT IN (0, 3, 8, 9, 10)"
+BANDS_SQL = ["b02", "b03", "b04", "b05", "b06", "b07", "b08", "b8a", "b11", "b12"]
+CLEAR_SQL = "scl NOT IN (0, 3, 8, 9, 10)"
 # Right-closed 14-day bin of ts counted from 2021-10-30T00:00Z (1635552000 s after the epoch).
 _BIN_SQL = "CAST(floor((epoch_us(ts) - 1635552000000000 - 1) / 1209600000000.0) AS INTEGER)"
 
@@ -27,8 +27,8 @@ CLOUDFREE_CTE = BINNED_OBS_CTE + """,
 cloudfree AS (
   SELECT chip_id, y, x, bin, to_timestamp(1635552000 + bin * 1209600) AS bin_start,
 """ + ",\n".join(
-    f"    CAST(floor(coalesce(median({b}) FILTER (WHERE {_CLEAR_SQL}), median({b}))) AS INTEGER) AS {b}"
-    for b in _BANDS_SQL) + """
+    f"    CAST(floor(coalesce(median({b}) FILTER (WHERE {CLEAR_SQL}), median({b}))) AS INTEGER) AS {b}"
+    for b in BANDS_SQL) + """
   FROM binned WHERE bin BETWEEN 0 AND 12
   GROUP BY chip_id, y, x, bin
 )"""
@@ -36,16 +36,16 @@ cloudfree AS (
 CLOUDFREE_COMPOSITE_SQL = f"WITH {CLOUDFREE_CTE}\nSELECT * FROM cloudfree"
 
 MASKED_COMPOSITE_SQL = f"WITH {BINNED_OBS_CTE}\nSELECT chip_id, y, x, bin,\n" + ",\n".join(
-    f"  CAST(median({b}) FILTER (WHERE {_CLEAR_SQL}) AS DOUBLE) AS {b}" for b in _BANDS_SQL
+    f"  CAST(median({b}) FILTER (WHERE {CLEAR_SQL}) AS DOUBLE) AS {b}" for b in BANDS_SQL
 ) + "\nFROM binned WHERE bin BETWEEN 0 AND 12 GROUP BY chip_id, y, x, bin"
 
 ALL_COMPOSITE_SQL = f"WITH {BINNED_OBS_CTE}\nSELECT chip_id, y, x, bin,\n" + ",\n".join(
-    f"  CAST(median({b}) AS DOUBLE) AS {b}" for b in _BANDS_SQL
+    f"  CAST(median({b}) AS DOUBLE) AS {b}" for b in BANDS_SQL
 ) + "\nFROM binned WHERE bin BETWEEN 0 AND 12 GROUP BY chip_id, y, x, bin"
 
 COMPOSITE_QUALITY_SQL = f"""WITH {BINNED_OBS_CTE},
 per_pixel AS (
-  SELECT chip_id, y, x, bin, count(*) AS n, count(*) FILTER (WHERE {_CLEAR_SQL}) AS n_clear
+  SELECT chip_id, y, x, bin, count(*) AS n, count(*) FILTER (WHERE {CLEAR_SQL}) AS n_clear
   FROM binned WHERE bin BETWEEN 0 AND 12 GROUP BY chip_id, y, x, bin
 )
 SELECT chip_id, bin, CAST(sum(n) AS BIGINT) AS n_rows, CAST(sum(n_clear) AS BIGINT) AS n_clear,
@@ -53,7 +53,7 @@ SELECT chip_id, bin, CAST(sum(n) AS BIGINT) AS n_rows, CAST(sum(n_clear) AS BIGI
   CAST(sum(n_clear) AS DOUBLE) / sum(n) AS clear_share
 FROM per_pixel GROUP BY chip_id, bin"""
 
-_UNPIVOT_CLOUDFREE = "UNPIVOT cloudfree ON " + ", ".join(_BANDS_SQL) + " INTO NAME band VALUE value"
+_UNPIVOT_CLOUDFREE = "UNPIVOT cloudfree ON " + ", ".join(BANDS_SQL) + " INTO NAME band VALUE value"
 
 BAND_STATS_SQL = f"""WITH {CLOUDFREE_CTE},
 long AS ({_UNPIVOT_CLOUDFREE})
@@ -77,7 +77,7 @@ labelled AS (
   SELECT l.class_dn, c.* EXCLUDE (chip_id, y, x, bin_start)
   FROM cloudfree c JOIN label_masks l USING (chip_id, y, x) WHERE l.class_dn BETWEEN 1 AND 10
 ),
-long AS (UNPIVOT labelled ON {", ".join(_BANDS_SQL)} INTO NAME band VALUE value)
+long AS (UNPIVOT labelled ON {", ".join(BANDS_SQL)} INTO NAME band VALUE value)
 SELECT k.name, long.bin, long.band, CAST(count(*) AS BIGINT) AS n, avg(value) AS mean_value
 FROM long JOIN classes k ON k.dn = long.class_dn WHERE value IS NOT NULL
 GROUP BY k.name, long.bin, long.band"""
@@ -98,7 +98,7 @@ COMPOSITE_CUBE_SQL = f'WITH {CUBE_CTE}\nSELECT chip_id, y, x, series AS "X" FROM
 
 # Every observed pixel with all 13 bins; bins without rows hold NULL bands.
 DENSE_COMPOSITE_SQL = f"WITH {CUBE_CTE}\nSELECT chip_id, y, x, bin,\n" + ",\n".join(
-    f"  vals[{i + 1}] AS {b}" for i, b in enumerate(_BANDS_SQL)) + "\nFROM steps"
+    f"  vals[{i + 1}] AS {b}" for i, b in enumerate(BANDS_SQL)) + "\nFROM steps"
 
 
 def run_cloudfree_composite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +135,9 @@ def run_band_normalise_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_class_spectral_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    comp = C.cloudfree_composite(S.read_pixel_obs(spark, data_dir))
-    return C.class_spectral_profile(comp, S.read_label_masks(spark, data_dir), S.read_classes(spark, data_dir))
+    labels = S.read_label_masks(spark, data_dir)
+    comp = C.cloudfree_composite(S.read_pixel_obs(spark, data_dir), pixels=labels)
+    return C.class_spectral_profile(comp, labels, S.read_classes(spark, data_dir))
 
 
 def run_dense_composite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +145,9 @@ def run_dense_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     return dense_composite(composite_series(spark, data_dir))
 
 
-def composite_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-pixel 13 x 10 cloud-free composite series of every observed pixel (shuffled once, on the pixel key)."""
-    return cloudfree_series(S.read_pixel_obs(spark, data_dir))
+def composite_series(spark: SparkSession, data_dir: str, pixels: DataFrame | None = None) -> DataFrame:
+    """Per-pixel 13 x 10 cloud-free composite series of every observed pixel (shuffled once, on the pixel key).
+
+    ``pixels`` (chip_id, y, x) restricts the work to those pixels.
+    """
+    return cloudfree_series(S.read_pixel_obs(spark, data_dir), pixels=pixels)

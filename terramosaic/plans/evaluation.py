@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import metrics as M
+from ..operators.split import chip_split
 from ..sources import tables as S
 
 # Reference SQL (DuckDB).  pred = first position of the largest logit (0-based); truth = class_dn - 1.
@@ -56,6 +57,24 @@ UNION ALL SELECT 'weighted_f1', (SELECT sum(CASE WHEN support + predicted > 0 TH
   / (support + predicted) ELSE 0 END) / sum(support) FROM tab)
 UNION ALL SELECT 'loss', (SELECT avg(-(0.01 * (list_sum(logits) - 10 * z) + 0.9 * (logits[truth + 1] - z))) FROM lse)"""
 
+# Chips in the order of md5('42:' || chip_id); a quarter is held out, two fifths of it for testing.
+SPLIT_CTE = """ranked AS (SELECT chip_id, row_number() OVER (ORDER BY md5('42:' || chip_id), chip_id) AS r, count(*) OVER () AS n
+  FROM (SELECT DISTINCT chip_id FROM chips)),
+split AS (SELECT chip_id, CASE WHEN r <= n - ceil(0.25 * n) THEN 'train' WHEN r <= n - ceil(0.4 * ceil(0.25 * n)) THEN 'val'
+  ELSE 'test' END AS split FROM ranked)"""
+
+EVALUATE_SPLITS_SQL = f"""WITH {_PAIRS_CTE}, {SPLIT_CTE},
+p AS (SELECT split, truth, pred, logits[truth + 1] AS own, list_sum(logits) AS total,
+    list_max(logits) + ln(list_sum(list_transform(logits, lambda v: exp(v - list_max(logits))))) AS z
+  FROM pairs JOIN split USING (chip_id)),
+cls AS (SELECT split, c, count(*) FILTER (WHERE truth = c) AS support, count(*) FILTER (WHERE pred = c) AS predicted,
+    count(*) FILTER (WHERE truth = c AND pred = c) AS tp FROM p, range(10) r(c) GROUP BY split, c)
+SELECT split, 'n' AS metric, CAST(count(*) AS DOUBLE) AS value FROM p GROUP BY split
+UNION ALL SELECT split, 'accuracy', avg(CASE WHEN pred = truth THEN 1.0 ELSE 0.0 END) FROM p GROUP BY split
+UNION ALL SELECT split, 'loss', avg(-(0.01 * (total - 10 * z) + 0.9 * (own - z))) FROM p GROUP BY split
+UNION ALL SELECT split, 'weighted_f1', sum(CASE WHEN support + predicted > 0 THEN support * 2.0 * tp / (support + predicted)
+  ELSE 0 END) / sum(support) FROM cls GROUP BY split"""
+
 CHIP_ACCURACY_SQL = f"""WITH {_PAIRS_CTE},
 cls AS (SELECT DISTINCT chip_id, truth AS class_id FROM pairs UNION SELECT DISTINCT chip_id, pred FROM pairs),
 tab AS (
@@ -100,6 +119,12 @@ def run_evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.evaluate_model(S.read_pixel_scores(spark, data_dir), S.read_label_masks(spark, data_dir))
 
 
+def run_evaluate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics of run_evaluate_model for training, validation and test chips apart."""
+    return M.evaluate_model(S.read_pixel_scores(spark, data_dir), S.read_label_masks(spark, data_dir),
+                            chip_split(S.read_chips(spark, data_dir)))
+
+
 def run_chip_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.chip_accuracy(_pairs(spark, data_dir))
 

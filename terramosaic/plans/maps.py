@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from ..config import GRID_EPSG, PIXEL_SIZE_M
 from ..functions.logits import argmax
 from ..operators import patches as K
+from ..operators.composite import monthly_mosaic
 from ..session import work_path
 from ..sources import tables as S
 from ..sources.storage import write_table
+from .composites import BANDS_SQL, CLEAR_SQL
 
 
 # Reference SQL (DuckDB).
@@ -42,6 +44,17 @@ MOSAIC_CLASS_MAP_SQL = f"""WITH p AS (
 SELECT wx, wy, min(chip_id) AS chip_id, arg_min(class_id, chip_id) AS class_id FROM p GROUP BY wx, wy"""
 
 
+MONTHLY_MOSAIC_SQL = f"""WITH o AS (SELECT DISTINCT * FROM pixel_obs),
+cells AS (SELECT o.*, CAST(date_trunc('month', timezone('UTC', o.ts)) AS DATE) AS month,
+    CAST(floor((c.transform[3] + c.transform[1] * o.x) / 10) AS BIGINT) AS wx,
+    CAST(floor((c.transform[6] + c.transform[5] * o.y) / 10) AS BIGINT) AS wy
+  FROM o JOIN chips c ON c.chip_id = o.chip_id WHERE c.epsg = 6362)
+SELECT month, wx, wy, chip_id, {", ".join(
+    f"CAST(floor(coalesce(median({b}) FILTER (WHERE {CLEAR_SQL}), median({b}))) AS INTEGER) AS {b}" for b in BANDS_SQL)}
+FROM cells GROUP BY month, wx, wy, chip_id
+QUALIFY row_number() OVER (PARTITION BY month, wx, wy ORDER BY chip_id) = 1"""
+
+
 def predicted_pixels(scores: DataFrame) -> DataFrame:
     return scores.select("chip_id", "y", "x", argmax("logits").alias("class_id"))
 
@@ -67,11 +80,10 @@ def write_class_map(class_pixels: DataFrame, chips: DataFrame, classes: DataFram
     Returns the written map joined to its colour table: chip_id, y, x, dn, name, rgba.
     """
     rows = K.class_map_rows(class_pixels, classes)
-    write_table(rows.select("chip_id", "y", "x", "dn"), f"{out_dir}/class_map", partition_by=["chip_id"])
+    written = write_table(rows.select("chip_id", "y", "x", "dn"), f"{out_dir}/class_map", partition_by=["chip_id"])
     grid = class_pixels.select("chip_id").distinct().join(chips.select("chip_id", "epsg", "transform"), "chip_id")
     write_table(grid, f"{out_dir}/grid")
     colours = write_table(classes.select("dn", "name", "rgba"), f"{out_dir}/colours")
-    written = class_pixels.sparkSession.read.parquet(f"{out_dir}/class_map")
     return written.join(colours, "dn", "left").select("chip_id", "y", "x", "dn", "name", "rgba")
 
 
@@ -99,3 +111,9 @@ def run_mosaic_class_map(spark: SparkSession, data_dir: str) -> DataFrame:
     pixels = predicted_pixels(S.read_pixel_scores(spark, data_dir))
     cells = K.mosaic(pixels, S.read_chips(spark, data_dir))
     return write_mosaic(cells, work_path(spark, "mosaic"))
+
+
+def run_monthly_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cloud-free image per calendar month over all chips, written with its grid description."""
+    cells = monthly_mosaic(S.read_pixel_obs(spark, data_dir), S.read_chips(spark, data_dir))
+    return write_mosaic(cells, work_path(spark, "monthly-mosaic"))

@@ -47,6 +47,13 @@ def run_best_scene_per_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(best, work_path(spark, "best_scene_per_sample"))
 
 
+def run_sample_box_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The image of each sample's 1000 m box, cut from its best scene and written under the sample's uid."""
+    images = Z.sample_images(S.read_samples_table(spark, data_dir), S.read_scenes(spark, data_dir),
+                             S.read_scene_pixels(spark, data_dir))
+    return write_table(images.repartition("uid"), work_path(spark, "sample-images"), partition_by=["uid"])
+
+
 def samples_geojson(samples: DataFrame, sample_labels: DataFrame) -> DataFrame:
     """One GeoJSON Point feature per labelled-sample row: uid, feature (JSON text)."""
     from ..operators.samples import labelled_samples

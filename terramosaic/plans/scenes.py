@@ -51,6 +51,12 @@ best AS (SELECT uid, scene_id, ts, cloud_cover FROM (
   WHERE rk = 1)
 SELECT samples.uid, best.scene_id, best.ts, best.cloud_cover FROM samples LEFT JOIN best ON best.uid = samples.uid"""
 
+SAMPLE_BOX_OBSERVATIONS_SQL = f"""WITH chosen AS ({BEST_SCENE_PER_SAMPLE_SQL}),
+centre AS (SELECT uid, 6378137 * radians(longitude) AS cx, 6378137 * ln(tan(pi() / 4 + radians(latitude) / 2)) AS cy FROM samples)
+SELECT DISTINCT uid, p.scene_id, p.wx, p.wy, p.red, p.green, p.blue
+FROM chosen JOIN centre USING (uid) JOIN scene_pixels p ON p.scene_id = chosen.scene_id
+  AND abs(100 * (p.wx + 0.5) - cx) <= 1000 AND abs(100 * (p.wy + 0.5) - cy) <= 1000"""
+
 LATEST_SCENE_PER_SAMPLE_SQL = f"""WITH s AS (SELECT uid, latitude, longitude, {SAMPLE_DATE_SQL} AS d FROM samples),
 sc AS (SELECT DISTINCT * FROM scenes),
 m AS (

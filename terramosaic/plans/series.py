@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import series as R
+from ..operators.composite import PIXEL_KEYS, band_normalise_stats
+from ..operators.split import chip_split
+from ..session import work_path
+from ..sources import tables as S
+from ..sources.storage import write_table
 from .composites import CUBE_CTE, composite_series
+from .evaluation import SPLIT_CTE
 
 _BAND_LIST_SQL = "['b02', 'b03', 'b04', 'b05', 'b06', 'b07', 'b08', 'b8a', 'b11', 'b12']"
 
@@ -38,6 +45,31 @@ SELECT chip_id, y, x, band,
 FROM band_rows"""
 
 
+# Statistics come from the training chips alone; missing values count as 0.
+NORMALISED_MODEL_INPUT_SQL = f"""WITH {CUBE_CTE}, {SPLIT_CTE}, {_BAND_ROWS_SQL},
+filled AS (SELECT chip_id, y, x, band, list_transform(v, lambda u: coalesce(u, 0)) AS v FROM band_rows),
+vals AS (SELECT band, unnest(v) AS value FROM filled JOIN split USING (chip_id) WHERE split = 'train'),
+stats AS (SELECT band, avg(value) AS mean, sqrt(var_pop(value) + 0.00001) AS spread FROM vals GROUP BY band)
+SELECT chip_id, y, x, any_value(split) AS split,
+  CASE WHEN any_value(spread) IS NOT NULL THEN
+    list(list_transform(v, lambda u: CAST((u - mean) / spread AS FLOAT)) ORDER BY band) END AS normalised
+FROM filled LEFT JOIN stats USING (band) LEFT JOIN split USING (chip_id) GROUP BY chip_id, y, x"""
+
+
+def run_normalised_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model input of every pixel, each band normalised with the saved statistics of the training chips.
+
+    The series are written first, as the statistics and the result both read them.
+    """
+    out_dir = work_path(spark, "normalised-input")
+    series = write_table(composite_series(spark, data_dir), f"{out_dir}/series")
+    split = write_table(chip_split(S.read_chips(spark, data_dir)), f"{out_dir}/split")
+    train = series.join(split.where(F.col("split") == "train"), "chip_id", "left_semi")
+    stats = write_table(band_normalise_stats(R.dense_composite(train).na.fill(0)), f"{out_dir}/band-statistics")
+    known = {r["band"]: (r["mean"], r["scale"]) for r in stats.collect()}  # one row per band
+    return series.join(split, "chip_id", "left").select(*PIXEL_KEYS, "split", R.normalised_input(known).alias("normalised"))
+
+
 def run_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band-major float model input (missing as 0) and its flat 130-value form per pixel."""
     return R.model_input(composite_series(spark, data_dir))

@@ -129,6 +129,4 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    reader = df.sparkSession.read.schema(df.schema) if not partition_by else df.sparkSession.read
-    out = reader.parquet(path)
-    return out.select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

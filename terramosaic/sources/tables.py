@@ -82,6 +82,15 @@ SAMPLES = T.StructType([
     T.StructField("date", T.StringType()),
 ])
 
+SCENE_PIXELS = T.StructType([
+    T.StructField("scene_id", T.StringType()),
+    T.StructField("wx", T.LongType()),
+    T.StructField("wy", T.LongType()),
+    T.StructField("red", T.IntegerType()),
+    T.StructField("green", T.IntegerType()),
+    T.StructField("blue", T.IntegerType()),
+])
+
 SAMPLE_LABELS = T.StructType([
     T.StructField("uid", T.StringType()),
     T.StructField("region", T.StringType()),
@@ -107,6 +116,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "pixel_scores": PIXEL_SCORES,
     "classes": CLASSES,
     "samples": SAMPLES,
+    "scene_pixels": SCENE_PIXELS,
     "sample_labels": SAMPLE_LABELS,
     "train_log": TRAIN_LOG,
 }
@@ -154,6 +164,10 @@ def read_samples_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "samples")
 
 
+def read_scene_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "scene_pixels")
+
+
 def read_sample_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sample_labels")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Row
 
 from terramosaic.config import BANDS
 from terramosaic.operators.composite import all_composite, cloudfree_composite, composite_quality, masked_composite
-from terramosaic.operators.series import cloudfree_series, pixel_series, with_all_pixels
+from terramosaic.operators.series import cloudfree_series
 from terramosaic.sources.tables import PIXEL_OBS
 
 UTC = dt.timezone.utc
@@ -92,9 +92,9 @@ def test_band_with_only_nulls_is_null_and_series_has_every_pixel(spark):
     df = obs(spark, rows)
     comp = cloudfree_composite(df)
     assert comp.collect()[0]["b12"] is None
-    series = {(r["x"]): r["series"] for r in with_all_pixels(pixel_series(comp), df).collect()}
+    series = {(r["x"]): r["series"] for r in cloudfree_series(df).collect()}
     assert len(series) == 2
     assert series[0][0][0] == 10 and series[0][0][9] is None and series[0][1] == [None] * 10
     assert all(step == [None] * 10 for step in series[9])
-    one_pass = {(r["x"]): r["series"] for r in cloudfree_series(df).collect()}
-    assert one_pass == series
+    only = df.where("x = 9").select("chip_id", "y", "x")
+    assert [r["x"] for r in cloudfree_series(df, pixels=only).collect()] == [9]

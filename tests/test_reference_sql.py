@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 
 from terramosaic.plans import composites, evaluation, inventory, labels, maps, samples, samples_io, scenes, series
 from terramosaic.plans import trainlog
 from terramosaic.plans.cube import run_composite_cube
 
-from .compare import assert_same
+from .compare import assert_same, duckdb_rows
 
 CASES = {
     "cloudfree_composite": (composites.run_cloudfree_composite, composites.CLOUDFREE_COMPOSITE_SQL),
@@ -42,6 +43,10 @@ CASES = {
     "confusion_matrix": (evaluation.run_confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
     "per_class_scores": (evaluation.run_per_class_scores, evaluation.PER_CLASS_SCORES_SQL),
     "evaluate_model": (evaluation.run_evaluate_model, evaluation.EVALUATE_MODEL_SQL),
+    "evaluate_splits": (evaluation.run_evaluate_splits, evaluation.EVALUATE_SPLITS_SQL),
+    "monthly_mosaic": (maps.run_monthly_mosaic, maps.MONTHLY_MOSAIC_SQL),
+    "feature_map_agreement": (labels.run_feature_map_agreement, labels.FEATURE_MAP_AGREEMENT_SQL),
+    "sample_box_observations": (samples_io.run_sample_box_observations, scenes.SAMPLE_BOX_OBSERVATIONS_SQL),
     "chip_accuracy": (evaluation.run_chip_accuracy, evaluation.CHIP_ACCURACY_SQL),
     "class_area_summary": (evaluation.run_class_area_summary, evaluation.CLASS_AREA_SUMMARY_SQL),
     "epoch_metrics": (trainlog.run_epoch_metrics, trainlog.EPOCH_METRICS_SQL),
@@ -87,3 +92,15 @@ def test_connected_patches_across_tiles(spark, sf001):
     """Tiny tiles force most patches to be merged across tile borders."""
     data_dir = sf001
     assert_same(maps.run_connected_patches(spark, data_dir, tile=4), maps.CONNECTED_PATCHES_SQL, data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_normalised_input_equals_reference_sql(spark, data_root, folder):
+    """Compared with a tolerance, as the order of summing moves the last digit of a float."""
+    data_dir = os.path.join(data_root, folder)
+    expected = {r[:3]: r[3:] for r in duckdb_rows(series.NORMALISED_MODEL_INPUT_SQL, data_dir)[1]}
+    got = {tuple(r[:3]): tuple(r[3:]) for r in series.run_normalised_model_input(spark, data_dir).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[k][0] == expected[k][0] for k in expected)
+    order = sorted(expected)
+    np.testing.assert_allclose([got[k][1] for k in order], [expected[k][1] for k in order], rtol=1e-5, atol=1e-5)
