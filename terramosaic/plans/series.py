@@ -52,7 +52,7 @@ vals AS (SELECT band, unnest(v) AS value FROM filled JOIN split USING (chip_id)
 stats AS (SELECT band, avg(value) AS mean, sqrt(var_pop(value) + 0.00001) AS spread FROM vals GROUP BY band)
 SELECT chip_id, y, x, any_value(split) AS split,
   CASE WHEN any_value(spread) IS NOT NULL THEN
-    list(list_transform(v, lambda u: CAST((u - mean) / spread AS FLOAT)) ORDER BY band) END AS normalised
+    list(list_transform(v, lambda u: CAST((u - mean) / spread AS FLOAT)) ORDER BY list_position({_BAND_LIST_SQL}, band)) END AS normalised
 FROM filled LEFT JOIN stats USING (band) LEFT JOIN split USING (chip_id) GROUP BY chip_id, y, x"""
 
 
