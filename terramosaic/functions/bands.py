@@ -19,10 +19,6 @@ def is_cloud(scl: Column | str = "scl") -> Column:
     return c.isin(*CLOUD_ONLY_SCL)
 
 
-def mask_cloudy(band: str, scl: Column | str = "scl") -> Column:
-    """Band value where the observation is clear, else NULL."""
-    return F.when(is_clear(scl), F.col(band))
-
 
 def is_fill(scl: str = "scl", bands: tuple[str, ...] = BANDS) -> Column:
     """A fill row: the scene did not cover the pixel (SCL 0 and every band 0)."""
@@ -52,11 +48,3 @@ def stretch_8bit(c: Column, top: float = 3000.0) -> Column:
     """
     stretched = F.floor(F.least(F.lit(255.0), F.greatest(F.lit(0.0), F.lit(255.0) * c / F.lit(top)))).cast("int")
     return F.when(c.isNotNull(), stretched)
-
-
-def band_array(bands: tuple[str, ...] = BANDS) -> Column:
-    return F.array(*[F.col(b) for b in bands])
-
-
-def band_names_array(bands: tuple[str, ...] = BANDS) -> Column:
-    return F.array(*[F.lit(b) for b in bands])

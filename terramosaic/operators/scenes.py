@@ -96,19 +96,21 @@ def samples_with_dates(samples: DataFrame) -> DataFrame:
     return samples.withColumn("sample_date", parse_iso_date(F.col("date")))
 
 
-def scenes_containing_point(samples: DataFrame, scenes: DataFrame, cell_deg: float = 1.0) -> DataFrame:
+def scenes_containing_point(samples: DataFrame, scenes: DataFrame, cell_deg: float = 1.0, how: str = "inner") -> DataFrame:
     """(sample, scene) pairs where the scene box strictly contains the point; any date, any platform.
 
-    Output: uid, sample_date, scene columns.
+    Output: uid, sample_date, scene columns.  With ``how="left_semi"`` each sample inside any scene comes once,
+    without scene columns, and no pairs are built.
     """
     pts = samples_with_dates(samples).select(
         "uid", "latitude", "longitude", "sample_date",
         _cell_of(F.col("longitude"), cell_deg).alias("_cx"), _cell_of(F.col("latitude"), cell_deg).alias("_cy"))
     sc = scene_cells(unique_scenes(scenes).select(*SCENE_COLS), cell_deg)
-    pairs = pts.join(sc, ["_cx", "_cy"], "inner").where(
-        (F.col("min_lat") < F.col("latitude")) & (F.col("latitude") < F.col("max_lat"))
-        & (F.col("min_lon") < F.col("longitude")) & (F.col("longitude") < F.col("max_lon")))
-    return pairs.drop("_cx", "_cy")
+    sc = sc.withColumnsRenamed({"_cx": "_scx", "_cy": "_scy"})
+    inside = ((F.col("_cx") == F.col("_scx")) & (F.col("_cy") == F.col("_scy"))
+              & (F.col("min_lat") < F.col("latitude")) & (F.col("latitude") < F.col("max_lat"))
+              & (F.col("min_lon") < F.col("longitude")) & (F.col("longitude") < F.col("max_lon")))
+    return pts.join(sc, inside, how).drop("_cx", "_cy", "_scx", "_scy")
 
 
 def scenes_containing_sample(samples: DataFrame, scenes: DataFrame, cell_deg: float = 1.0) -> DataFrame:
@@ -223,7 +225,7 @@ def sample_images(samples: DataFrame, scenes: DataFrame, pixels: DataFrame, buff
 def scene_match_rate(samples: DataFrame, scenes: DataFrame, buffer_m: float = 1000.0, window_days: int = 15,
                      max_cloud: float = 25.0, cell_deg: float = 1.0) -> DataFrame:
     """Samples matched at each stage: all, any containing scene, a candidate, a chosen (containing) candidate."""
-    containing = scenes_containing_point(samples, scenes, cell_deg).select("uid").distinct()
+    containing = scenes_containing_point(samples, scenes, cell_deg, "left_semi").select("uid").distinct()
     cands = scene_candidates(samples, scenes, buffer_m, window_days, max_cloud, cell_deg)
     per_uid = cands.groupBy("uid").agg(F.max(F.col("contains").cast("int")).alias("_chosen"))
     total = samples.select(F.lit("samples").alias("stage"), F.count(F.lit(1)).alias("n"))

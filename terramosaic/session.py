@@ -9,7 +9,6 @@ folder, which is safe because driver and executors share one machine.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -79,12 +78,3 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one job run."""
     root = checkpoint_root(spark)
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make RDD/DataFrame ``checkpoint()`` write into the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(root, "rdd") if "://" not in root else root + "/rdd")
-    return root
