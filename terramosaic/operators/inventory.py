@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import BAND_MAX, BANDS, INVALID_DN, N_CLASSES, UNLABELLED_DN
+from ..config import BAND_MAX, BANDS, N_CLASSES, UNLABELLED_DN
 from ..functions.bands import is_clear, is_cloud, is_fill, out_of_range
 from .composite import OBS_KEYS
 
