@@ -86,6 +86,20 @@ def test_toxicity_learns_pairs_of_terms(spark):
     assert np.mean([(r.score >= toxicity.THRESHOLD) == bool(r.toxic) for r in rows]) > 0.97
 
 
+def test_toxicity_learns_a_rare_insult_with_a_common_group():
+    """Made-up texts: one in ten is toxic for no visible reason, others only where a rare word meets a common one."""
+    rng = random.Random(4)
+
+    def text(insult, group):
+        return " ".join([f"w{rng.randrange(3000)}" for _ in range(15)] + ["insultword"] * insult + ["groupname"] * group).encode()
+
+    kinds = [(rng.random() < 0.01, rng.random() < 0.2) for _ in range(12_000)]
+    toxic = np.array([i and g or rng.random() < 0.1 for i, g in kinds])
+    model = toxicity.fit([toxicity.terms(text(*k)) for k in kinds], toxic)
+    marked = {k: np.mean([model.score(text(*k)) >= toxicity.THRESHOLD for _ in range(300)]) for k in ((1, 1), (1, 0), (0, 1), (0, 0))}
+    assert marked.pop((1, 1)) > 0.9 and max(marked.values()) < 0.1
+
+
 def test_toxicity_without_labels_or_texts(spark):
     docs = spark.createDataFrame([(1, None, 0.5), (2, "some words", 0.1)], "doc_id long, text string, score double")
     model = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"))
