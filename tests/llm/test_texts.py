@@ -100,6 +100,14 @@ def test_toxicity_learns_a_rare_insult_with_a_common_group():
     assert marked.pop((1, 1)) > 0.9 and max(marked.values()) < 0.1
 
 
+def test_toxicity_fits_one_text_for_each_key(spark, monkeypatch):
+    docs = spark.range(900).selectExpr("if(id < 600, 0, id) AS doc_id", "concat('text ', id) AS text")
+    labels = docs.selectExpr("doc_id", "1 AS toxic").distinct()
+    monkeypatch.setattr(toxicity, "fit", lambda rows, toxic: len(rows))
+    assert toxicity.train(docs, labels) == 301
+    assert toxicity.train(docs, labels, fit_rows=50) == 50
+
+
 def test_toxicity_without_labels_or_texts(spark):
     docs = spark.createDataFrame([(1, None, 0.5), (2, "some words", 0.1)], "doc_id long, text string, score double")
     model = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"))
