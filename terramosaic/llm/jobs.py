@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terramosaic.llm import byte_bpe, exact_dedup, packing, personal_data, repetition, sharding, simhash, toxicity, warc
+from terramosaic.llm import (byte_bpe, decontamination, exact_dedup, packing, personal_data, repetition, sharding, simhash,
+                             toxicity, warc)
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,3 +94,10 @@ FROM firsts
 def run_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.span_report(_documents(spark, sf_dir))
+
+
+def run_benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document lie in 10-word passages of the benchmark, and in passages of which items."""
+    report = decontamination.overlap_report(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return report.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
