@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terramosaic.llm.staging import Stage
+
 BLOCKS = 1024
 
 
@@ -26,3 +28,19 @@ def with_offset(rows: DataFrame, group: list[str], weight: Column, order: list[s
     return (dealt.join(starts, keys)
             .withColumn(name, F.col("_start") + F.coalesce(F.sum("_weight").over(earlier_rows), F.lit(0)))
             .drop("_weight", "_block", "_start"))
+
+
+def with_position(rows: DataFrame, group: list[str], order: list[Column], name: str, stage_name: str) -> DataFrame:
+    """Add ``name``: the row's place in its group by ``order``, from 0; ties get places of their own.
+
+    Rows are dealt into ranges of (group, order) and written, so a large group is spread over many ranges.  Only
+    the ranges' row counts are added up along a group.
+    """
+    ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    dealt = Stage(ranged, stage_name).rows
+    keys = [*group, "_range"]
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+              .select(*keys, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start")))
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    return dealt.join(starts, keys).withColumn(name, F.col("_start") + within).drop("_range", "_start")
