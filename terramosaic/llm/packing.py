@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import sys
 import zlib
 from array import array
 from collections import defaultdict
@@ -27,8 +28,8 @@ END_ID = 1
 MIN_PIECE = 32
 TEXTS_AT_ONCE = 1000
 CACHED_WORDS = 400_000
-# ASCII signs between a letter and white space.  Apostrophes begin contractions and stay where they are.
-AFTER_WORD = r"(\pL)([!-&(-/:-@\[-`{-~]+)(\s|$)"
+# ASCII signs before white space.  Apostrophes begin contractions and stay where they are.
+SIGNS = r"([!-&(-/:-@\[-`{-~]+)(\s|$)"
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
@@ -46,6 +47,11 @@ class WordTokenizer:
         self._letters = Tokenizer.from_str(json.dumps(json.loads(definition) | {"normalizer": None, "added_tokens": []}))
         self._letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self._known: dict[str, bytes] = {}
+        # Normalising turns some letters into a letter and a mark, which splits from signs in another way.
+        letters = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isalpha()]
+        normal = self._tokenizer.normalizer.normalize_str(" ".join(letters)).split(" ")
+        marked = "".join(c for c, n in zip(letters, normal) if not n[-1:].isalpha())
+        self._after_word = rf"([^\PL{marked}]){SIGNS}"
 
     def _encode_letters(self, words: list[str]) -> Iterator[bytes]:
         found = self._letters.encode(words, is_pretokenized=True, add_special_tokens=False)
@@ -68,7 +74,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """One array of 32-bit ids for each text."""
-        plain = pc.replace_substring_regex(pc.ascii_lower(texts), AFTER_WORD, r"\1 \2\3")
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), self._after_word, r"\1 \2\3")
         words = pc.ascii_split_whitespace(plain)
         coded = words.flatten().dictionary_encode()
         found = self._ids_of(coded.dictionary.to_pylist())

@@ -6,8 +6,10 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -82,6 +84,18 @@ def test_packing_keeps_every_token_once(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
 
 
+def test_ids_equal_the_tokenizer_for_every_letter_and_script():
+    path = jobs.word_tokenizer()
+    own, direct = packing.WordTokenizer(Path(path).read_text()), Tokenizer.from_file(path)
+    direct.encode_special_tokens = True
+    rng = random.Random(1)
+    texts = [f"a{c}, b {c}. {c}! x{c}" for c in map(chr, range(0x110000)) if c.isalpha()]
+    blocks = [*range(0x20, 0x600), *range(0x900, 0xD80), *range(0x1E00, 0x2000), *range(0x3040, 0x3100), *range(0xAC00, 0xAC80), *range(0xFB1D, 0xFB50)]
+    texts += ["".join(chr(rng.choice(blocks)) if rng.random() < 0.7 else rng.choice(" ,.!' ") for _ in range(40)) for _ in range(20_000)]
+    for found, wanted in zip(own.encode(pa.array(texts)), direct.encode_batch(texts, add_special_tokens=False)):
+        assert found.tolist() == wanted.ids
+
+
 def test_plan_places_every_length():
     rng = random.Random(4)
     for _ in range(40):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 from terramosaic.llm.chat import format_chats
 
@@ -36,3 +37,46 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert json.loads(got[1, 0].message) == {"content": 'say "é"\n', "role": "user"}
     assert json.loads(got[2, 2].message)["arguments"] == {"text": "{broken"}
     assert format_chats(spark.createDataFrame([], SCHEMA), TOOLS).count() == 0
+
+
+def _settled(calls):
+    """Depth and place of each call by plain rounds; None where a circle holds it up."""
+    known = {}
+    while True:
+        new = {}
+        for c, (turn, result, needs) in calls.items():
+            needs = [n for n in needs if n in calls]
+            if c not in known and all(n in known for n in needs):
+                ready = [max(calls[n][0], calls[n][1] or 0, known[n][1]) for n in needs]
+                new[c] = (1 + max(known[n][0] for n in needs) if needs else 0, max([turn, *ready]))
+        if not new:
+            return {c: known.get(c, (None, None)) for c in calls}
+        known |= new
+
+
+def test_chains_branches_and_circles_equal_plain_rounds(spark):
+    """Made-up calls: long chains, calls with several needs, circles, and results without a call."""
+    rng = random.Random(8)
+    rows, wanted = [], {}
+    for conv in [*range(40), None]:
+        n = 70 if conv == 0 else rng.randrange(1, 12)
+        order = rng.sample(range(n), n)
+        calls = {}
+        for i in range(n):
+            wishes = [order[i - 1]] if i and (conv == 0 or rng.random() < 0.7) else []
+            if conv and rng.random() < 0.4:
+                wishes += rng.choices(order[:i + 1] if rng.random() < 0.9 else range(n + 2), k=2)
+            calls[f"c{order[i]}"] = (2 * order[i], 2 * order[i] + 1 if rng.random() < 0.8 else None, [f"c{w}" for w in wishes])
+        for c, (turn, result, needs) in calls.items():
+            rows.append((conv, turn, "assistant", None, c, "look", "{}", needs, 1))
+            rows += [(conv, result, "tool", "seen", c, None, None, None, 1)] if result else []
+        rows += [(conv, 200, "tool", "lost", "none", None, None, None, 1), (conv, 201, "user", "Thanks.", None, None, None, None, 1)]
+        wanted |= {(conv, c): v for c, v in _settled(calls).items()}
+    events = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string, "
+                                         "needs array<string>, place int")
+    got = format_chats(events, {"look": {}}).collect()
+    assert len(got) == len(rows)
+    calls = {(r.conv_id, r.call_id): (r.depth, r.place if r.depth is not None else None) for r in got if r.role == "assistant"}
+    assert calls == wanted
+    assert any(v[0] is None for v in wanted.values()) and max(v[0] or 0 for v in wanted.values()) == 69
+    assert {r.status for r in got if r.call_id == "none"} == {"no_call"}
