@@ -138,3 +138,46 @@ def parse_iso_date(text) -> Column:
     """``YYYY-MM-DD`` text (edge spaces ignored) to a date; NULL when malformed or not a real date."""
     s = F.trim(_c(text))
     return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
+
+
+# ---------------------------------------------------------------- from the chips' grid to UTM
+
+def lcc_unproject(x, y, params: dict | None = None) -> tuple[Column, Column]:
+    """Longitude and latitude (degrees) of a point in LCC metres; the inverse of :func:`lcc_project`.
+
+    The geodetic latitude comes from the conformal one by a series in the eccentricity (Snyder 1987, eq. 3-5),
+    right to well under a millimetre.
+    """
+    p = params or LCC_6362
+    e, n, big_f, r0 = _lcc_constants(p)
+    across, down = _c(x) - F.lit(p["fe"]), F.lit(r0 + p["fn"]) - _c(y)
+    t = F.pow(F.hypot(across, down) / F.lit(p["a"] * big_f), F.lit(1 / n))
+    chi = F.lit(math.pi / 2) - 2 * F.atan(t)
+    terms = (e**2 / 2 + 5 * e**4 / 24 + e**6 / 12 + 13 * e**8 / 360, 7 * e**4 / 48 + 29 * e**6 / 240 + 811 * e**8 / 11520,
+             7 * e**6 / 120 + 81 * e**8 / 1120, 4279 * e**8 / 161280)
+    phi = chi
+    for i, term in enumerate(terms, 1):
+        phi = phi + F.lit(term) * F.sin(2 * i * chi)
+    return F.lit(p["lon0"]) + F.degrees(F.atan2(across, down) / F.lit(n)), F.degrees(phi)
+
+
+def utm_project(lon, lat, zone, a: float = WGS84_A, f: float = WGS84_F) -> tuple[Column, Column]:
+    """Easting and northing (metres) in a northern UTM zone, by Krueger's series in the third flattening.
+
+    Right to well under a millimetre within the zone and its neighbours.
+    """
+    n = f / (2 - f)
+    e = math.sqrt(f * (2 - f))
+    radius = 0.9996 * a / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
+    alpha = (n / 2 - 2 * n**2 / 3 + 5 * n**3 / 16 + 41 * n**4 / 180, 13 * n**2 / 48 - 3 * n**3 / 5 + 557 * n**4 / 1440,
+             61 * n**3 / 240 - 103 * n**4 / 140, 49561 * n**4 / 161280)
+    s = F.sin(F.radians(_c(lat)))
+    t = F.sinh(F.atanh(s) - F.lit(e) * F.atanh(F.lit(e) * s))
+    away = F.radians(_c(lon) - (_c(zone) * 6 - 183))
+    xi = F.atan2(t, F.cos(away))
+    eta = F.asinh(F.sin(away) / F.hypot(t, F.cos(away)))
+    east, north = eta, xi
+    for i, term in enumerate(alpha, 1):
+        east = east + F.lit(term) * F.cos(2 * i * xi) * F.sinh(2 * i * eta)
+        north = north + F.lit(term) * F.sin(2 * i * xi) * F.cosh(2 * i * eta)
+    return F.lit(500_000.0) + F.lit(radius) * east, F.lit(radius) * north

@@ -107,6 +107,34 @@ TRAIN_LOG = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+SCENE_BANDS = T.StructType([
+    T.StructField("scene_id", T.StringType()),
+    T.StructField("epsg", T.IntegerType()),
+    T.StructField("res", T.IntegerType()),
+    T.StructField("gx", T.LongType()),
+    T.StructField("gy", T.LongType()),
+    *[T.StructField(b, T.IntegerType()) for b in (*BANDS, "scl")],
+])
+
+CATALOG_ITEMS = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("received", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
+SURVEY_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("body", T.StringType()),
+])
+
+OBS_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("chip_id", T.StringType()),
+    T.StructField("scene_id", T.StringType()),
+    T.StructField("n_pixels", T.IntegerType()),
+    T.StructField("received", T.TimestampType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "pixel_obs": PIXEL_OBS,
     "scenes": SCENES,
@@ -119,6 +147,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "scene_pixels": SCENE_PIXELS,
     "sample_labels": SAMPLE_LABELS,
     "train_log": TRAIN_LOG,
+    "scene_bands": SCENE_BANDS,
+    "catalog_items": CATALOG_ITEMS,
+    "survey_files": SURVEY_FILES,
+    "obs_files": OBS_FILES,
+    "deployed_map": LABEL_MASKS,
 }
 
 
