@@ -131,3 +131,20 @@ def run_chip_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_class_area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.class_area_summary(S.read_pixel_scores(spark, data_dir), S.read_classes(spark, data_dir))
+
+
+COMPARE_MODELS_SQL = """WITH p AS (
+  SELECT l.class_dn - 1 AS truth, list_position(s.logits, list_max(s.logits)) - 1 AS series, d.class_dn - 1 AS deployed
+  FROM label_masks l JOIN pixel_scores s USING (chip_id, y, x) JOIN deployed_map d USING (chip_id, y, x) WHERE l.class_dn BETWEEN 1 AND 10
+)
+SELECT CAST(k.truth AS INTEGER) AS class_id, count(*) FILTER (p.truth = k.truth) AS n,
+  2 * count(*) FILTER (p.truth = k.truth AND series = k.truth) / (count(*) FILTER (p.truth = k.truth) + count(*) FILTER (series = k.truth)) AS f1_series,
+  2 * count(*) FILTER (p.truth = k.truth AND deployed = k.truth) / (count(*) FILTER (p.truth = k.truth) + count(*) FILTER (deployed = k.truth)) AS f1_deployed,
+  count(*) FILTER (p.truth = k.truth AND series = k.truth AND deployed <> k.truth) AS only_series,
+  count(*) FILTER (p.truth = k.truth AND series <> k.truth AND deployed = k.truth) AS only_deployed
+FROM p CROSS JOIN (SELECT DISTINCT truth FROM p) k GROUP BY k.truth"""
+
+
+def run_compare_with_deployed_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time-series model and the deployed class map, class by class, on the same labelled pixels."""
+    return M.compare_models(S.read_pixel_scores(spark, data_dir), S.read_table(spark, data_dir, "deployed_map"), S.read_label_masks(spark, data_dir))

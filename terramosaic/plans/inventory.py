@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import grid as G
 from ..operators import inventory as I
+from ..operators.deliveries import delivery_check, files_to_load
+from ..session import work_path
 from ..sources import tables as S
+from ..sources.storage import write_table
+
+log = logging.getLogger(__name__)
 
 _BANDS_SQL = ["b02", "b03", "b04", "b05", "b06", "b07", "b08", "b8a", "b11", "b12"]
 
@@ -146,3 +153,20 @@ def run_clip_box_observations(spark: SparkSession, data_dir: str, xmin: float =
 
 def run_chip_windows(spark: SparkSession, data_dir: str, wh: int = 8, ww: int = 8) -> DataFrame:
     return G.chip_windows(S.read_chips(spark, data_dir), wh, ww)
+
+
+DELIVERY_CHECK_SQL = """WITH f AS (SELECT chip_id, scene_id, count(*) AS n_files, CAST(sum(n_pixels) AS BIGINT) AS expected FROM obs_files GROUP BY ALL),
+o AS (SELECT chip_id, scene_id, count(DISTINCT [y, x]) AS loaded FROM pixel_obs GROUP BY ALL),
+b AS (SELECT chip_id, scene_id, coalesce(n_files, 0) AS n_files, coalesce(expected, 0) AS expected, coalesce(loaded, 0) AS loaded
+      FROM f FULL JOIN o USING (chip_id, scene_id))
+SELECT *, CASE WHEN n_files = 0 THEN 'unlisted' WHEN loaded = expected THEN 'complete' WHEN loaded = 0 THEN 'missing'
+  WHEN loaded < expected THEN 'partial' ELSE 'surplus' END AS status FROM b"""
+
+
+def run_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which announced observation files are loaded; the files to load again are written as a table."""
+    files, out_dir = S.read_table(spark, data_dir, "obs_files"), work_path(spark, "deliveries")
+    checked = write_table(delivery_check(files, S.read_pixel_obs(spark, data_dir)), f"{out_dir}/checked")
+    again = write_table(files_to_load(files, checked), f"{out_dir}/load-again")
+    log.info("%d observation files to load again, listed in %s/load-again", again.count(), out_dir)
+    return checked

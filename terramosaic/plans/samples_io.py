@@ -11,7 +11,9 @@ from ..operators import samples as A
 from ..operators import scenes as Z
 from ..session import work_path
 from ..sources import tables as S
+from ..sources.catalog_items import latest_scenes, parse_items
 from ..sources.storage import write_table
+from ..sources.survey_files import parse_survey_files
 
 log = logging.getLogger(__name__)
 
@@ -77,3 +79,27 @@ def run_features_geojson_roundtrip(spark: SparkSession, data_dir: str) -> DataFr
     path = work_path(spark, "features-geojson")
     write_feature_collection(label_features_to_geojson(S.read_features(spark, data_dir)), path)
     return read_label_features(spark, path)
+
+
+def set_broken_apart(parsed: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write parsed rows, the usable ones and the broken ones (with a ``reason``) apart."""
+    rows = write_table(parsed, f"{out_dir}/parsed")
+    broken = write_table(rows.where("reason is not null"), f"{out_dir}/broken")
+    return rows.where("reason is null").drop("reason"), broken
+
+
+def run_import_survey_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable sample points of the field teams' CSV files; broken records and counts per file are written beside them."""
+    out_dir = work_path(spark, "survey-files")
+    usable, broken = set_broken_apart(parse_survey_files(S.read_table(spark, data_dir, "survey_files")), out_dir)
+    counts = write_table(usable.select("file_id", F.lit(0).alias("bad")).unionByName(broken.select("file_id", F.lit(1).alias("bad")))
+                         .groupBy("file_id").agg(F.count_if(F.col("bad") == 0).alias("valid"), F.sum("bad").alias("broken")), f"{out_dir}/counts")
+    log.info("survey records: %s", counts.agg(F.sum("valid").alias("valid"), F.sum("broken").alias("broken")).first())
+    return usable
+
+
+def run_ingest_catalog_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current entry of each scene; broken entries are written beside them and counted."""
+    usable, broken = set_broken_apart(parse_items(S.read_table(spark, data_dir, "catalog_items")), work_path(spark, "catalog-items"))
+    log.info("catalog entries usable: %d, broken: %d", usable.count(), broken.count())
+    return latest_scenes(usable)

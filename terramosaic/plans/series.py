@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import series as R
+from ..operators.image_patches import training_patches
 from ..operators.composite import PIXEL_KEYS, band_normalise_stats
 from ..operators.split import chip_split
 from ..session import work_path
@@ -86,3 +87,27 @@ def run_conv1d_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_max_pool_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.max_pool_time(composite_series(spark, data_dir))
+
+
+# Windows of 8 x 8 pixels every 4 pixels, kept where at least one pixel has a label.
+TRAINING_PATCHES_SQL = f"""WITH {CUBE_CTE},
+{SPLIT_CTE},
+known AS (SELECT chip_id, y, x, max(class_dn) - 1 AS label FROM label_masks WHERE class_dn BETWEEN 1 AND 10 GROUP BY ALL),
+window_rows AS (SELECT chip_id, w, unnest(range(0, h - 7, 4)) AS y0 FROM chips),
+windows AS (SELECT chip_id, y0, unnest(range(0, w - 7, 4)) AS x0 FROM window_rows),
+window_lines AS (SELECT *, unnest(range(8)) AS i FROM windows),
+cells AS (SELECT *, unnest(range(8)) AS j FROM window_lines),
+filled AS (SELECT c.chip_id, y0, x0, i, j, label,
+    coalesce(list_transform(series, lambda s: list_transform(s, lambda v: coalesce(v, 0))), list_transform(range(13), lambda t: list_transform(range(10), lambda b: 0))) AS steps
+  FROM cells c LEFT JOIN cube q ON q.chip_id = c.chip_id AND q.y = y0 + i AND q.x = x0 + j
+    LEFT JOIN known k ON k.chip_id = c.chip_id AND k.y = y0 + i AND k.x = x0 + j),
+lines AS (SELECT chip_id, y0, x0, i, list(steps ORDER BY j) AS steps, list(label ORDER BY j) AS labels, count(label) AS n FROM filled GROUP BY ALL)
+SELECT l.chip_id, y0, x0, any_value(split) AS split, list(steps ORDER BY i) AS "X", list(labels ORDER BY i) AS labels
+FROM lines l JOIN split s ON s.chip_id = l.chip_id GROUP BY l.chip_id, y0, x0 HAVING sum(n) > 0"""
+
+
+def run_training_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping 8 x 8 patches of series and labels, with the set that their chip belongs to."""
+    chips = S.read_chips(spark, data_dir)
+    patches = training_patches(composite_series(spark, data_dir), S.read_label_masks(spark, data_dir), chips)
+    return patches.join(chip_split(chips), "chip_id").select("chip_id", "y0", "x0", "split", "X", "labels")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = ("pixel_obs", "scenes", "chips", "features", "label_masks", "pixel_scores", "classes", "samples",
-          "scene_pixels", "sample_labels", "train_log", "documents", "pages")
+          "scene_pixels", "sample_labels", "train_log", "documents", "pages",
+          "scene_bands", "catalog_items", "survey_files", "obs_files", "deployed_map")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -39,6 +39,9 @@ CASES = {
     "pixel_world_coords": (inventory.run_pixel_world_coords, inventory.PIXEL_WORLD_COORDS_SQL),
     "clip_box_observations": (inventory.run_clip_box_observations, inventory.CLIP_BOX_OBSERVATIONS_SQL),
     "chip_windows": (inventory.run_chip_windows, inventory.CHIP_WINDOWS_SQL),
+    "delivery_check": (inventory.run_delivery_check, inventory.DELIVERY_CHECK_SQL),
+    "training_patches": (series.run_training_patches, series.TRAINING_PATCHES_SQL),
+    "compare_with_deployed_map": (evaluation.run_compare_with_deployed_map, evaluation.COMPARE_MODELS_SQL),
     "class_probabilities": (evaluation.run_class_probabilities, evaluation.CLASS_PROBABILITIES_SQL),
     "confusion_matrix": (evaluation.run_confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
     "per_class_scores": (evaluation.run_per_class_scores, evaluation.PER_CLASS_SCORES_SQL),
