@@ -112,15 +112,3 @@ def run_composite_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = work_path(spark, "cube")
     build_cube(spark, S.read_pixel_obs(spark, data_dir), S.read_chips(spark, data_dir), out_dir)
     return cube_result(spark, out_dir)
-
-
-def update_cube(spark: SparkSession, obs: DataFrame, chips: DataFrame, out_dir: str) -> DataFrame:
-    """Bring an existing cube folder up to date with ``obs`` (only new or changed chips are rebuilt).
-
-    Chips that disappeared from the observations are removed from the
-    manifest but their files are kept; the published result covers exactly
-    the chips present in ``obs``.
-    """
-    build_cube(spark, obs, chips, out_dir)
-    present = obs.select("chip_id").distinct()
-    return cube_result(spark, out_dir).join(present, "chip_id", "left_semi")
