@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import BANDS
+from ..config import BANDS, GRID_EPSG
 from ..functions.geo import lcc_unproject, utm_project
 from .grid import index_range, pixel_centre
 
-GRID_EPSG = 6362
 FINE, COARSE = 10, 20
 FINE_BANDS = ("b02", "b03", "b04", "b08")
 COARSE_BANDS = tuple(b for b in (*BANDS, "scl") if b not in FINE_BANDS)

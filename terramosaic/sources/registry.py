@@ -12,12 +12,17 @@ folders that this registry wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .storage import HadoopFS
 
+Model = TypeVar("Model")
+
 INDEX = T.StructType([
     T.StructField("run", T.StringType()),
     T.StructField("epoch", T.IntegerType()),
@@ -51,10 +56,10 @@ class ModelRegistry:
         order = Window.partitionBy("run").orderBy(F.desc_nulls_last(self.metric), F.asc("epoch"))
         return kept.withColumn("rank", F.row_number().over(order).cast("int"))
 
-    def register(self, model, run: str, epoch: int, metrics: dict[str, float]) -> str:
-        """Save ``model`` as checkpoint (run, epoch), record its metrics, apply best-k retention."""
+    def register(self, save: Callable[[str], None], run: str, epoch: int, metrics: dict[str, float]) -> str:
+        """Let ``save`` write checkpoint (run, epoch) to its path, record its metrics, apply best-k retention."""
         path = f"{self.root}/models/run={run}/epoch={epoch}"
-        model.write().overwrite().save(path)
+        save(path)
         row = {"run": run, "epoch": int(epoch), "path": path,
                **{k: (float(metrics[k]) if metrics.get(k) is not None else None)
                   for k in ("val_f1", "train_f1", "val_loss", "train_loss")}}
@@ -81,8 +86,9 @@ class ModelRegistry:
         rows = idx.orderBy(F.desc_nulls_last(self.metric), F.asc("epoch"), F.asc("run")).limit(1).collect()
         return rows[0] if rows else None
 
-    def load_best(self, model_cls, run: str | None = None):
+    def load_best(self, load: Callable[[str], Model], run: str | None = None) -> Model:
+        """What ``load`` reads from the path of the best checkpoint."""
         row = self.best(run)
         if row is None:
             raise LookupError("registry holds no checkpoint")
-        return model_cls.load(row["path"])
+        return load(row["path"])

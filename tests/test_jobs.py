@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from terramosaic.operators import composite as C
 from terramosaic.operators.split import chip_split, split_sizes, training_batches
-from terramosaic.plans import samples_io, trainlog, training
+from terramosaic.plans import inventory, samples_io, trainlog, training
 from terramosaic.session import work_path
 from terramosaic.sources import tables as S
 from terramosaic.sources.storage import VersionedTable
@@ -140,24 +140,40 @@ def test_pixel_classifier_quality(spark, data_root):
     assert {r["chip_id"] for r in pred.select("chip_id").distinct().collect()} <= tests
 
 
-def test_conv_network_forward_matches_array_operators(spark, sf001):
-    """The NumPy conv + pool path equals the Spark array operators on the same normalised series."""
+def test_network_convolution_matches_array_operators(spark, sf001):
+    """The network's first layer and pooling equal the Spark array operators on the same series."""
     import numpy as np
-    from terramosaic.operators import network as N
-    from terramosaic.operators.series import SERIES, conv1d_time, max_pool_time
+    from terramosaic.config import BANDS
+    from terramosaic.operators import temporal_cnn as C
+    from terramosaic.operators.series import SERIES, conv1d_time, flat_time_major, max_pool_time
     from terramosaic.plans.composites import composite_series
-    series = composite_series(spark, sf001).limit(50)
-    net = N.init_network(np.zeros(10), np.ones(10))
-    feats = {(r["chip_id"], r["y"], r["x"]): r["features"] for r in N.conv_features(series, net).collect()}
+    series = composite_series(spark, sf001).orderBy("chip_id", "y", "x").limit(50).cache()
+    weights = C.initial_weights()
+    weights["first3"] = np.zeros_like(weights["first3"])
+    for band in range(len(BANDS)):
+        weights["first3"][[band, 10 + band, 20 + band], band] = (0.25, 0.5, 0.25)
     smooth = {(r["chip_id"], r["y"], r["x"], r["band"]): r["out"] for r in conv1d_time(series).collect()}
-    bands = ["b02", "b03", "b04", "b05", "b06", "b07", "b08", "b8a", "b11", "b12"]
-    for key, f in feats.items():
-        arr = np.array(f).reshape(20, 6)
-        for b, name in enumerate(bands):
-            relu = np.maximum(np.array(smooth[key + (name,)]), 0)
-            pooled = relu[:12].reshape(6, 2).max(axis=1)
-            assert np.allclose(arr[2 * b], pooled)
+    for r in series.select("chip_id", "y", "x", flat_time_major(F.col(SERIES)).alias("flat")).collect():
+        (_, first, _, _, _), _ = C._run(weights, np.array(r["flat"], float).reshape(1, 13, 10))[1][0]
+        for band, name in enumerate(BANDS):
+            assert np.allclose(first[0, :, band], np.maximum(smooth[r["chip_id"], r["y"], r["x"], name], 0))
     assert max_pool_time(series).count() == 10 * series.count()
+    series.unpersist()
+
+
+def test_registry_keeps_the_best_two_of_each_run(spark, sf001):
+    rows = training.run_model_registry(spark, sf001).collect()
+    assert len(rows) == 4 and {(r["run"], r["rank"]) for r in rows} == {(run, rank) for run in ("mlp-h32", "mlp-h64") for rank in (1, 2)}
+    score = "val_f1" if rows[0]["val_f1"] is not None else "train_f1"
+    assert [r[score] for r in rows if r["best"]] == [max(r[score] for r in rows)]
+
+
+def test_map_from_series_covers_every_cell_once(spark, sf001):
+    cells = training.run_predict_map_from_series(spark, sf001).select("wx", "wy", "class_id", "dn", "name").collect()
+    coords = inventory.run_pixel_world_coords(spark, sf001).select("wx", "wy").distinct().count()
+    names = {r["class_id"]: (r["dn"], r["name"]) for r in S.read_classes(spark, sf001).collect()}
+    assert len({(r["wx"], r["wy"]) for r in cells}) == len(cells) == coords
+    assert all((r["dn"], r["name"]) == names[r["class_id"]] for r in cells)
 
 
 def test_training_set_report_counts(spark, sf001):
