@@ -42,45 +42,47 @@ def mercator_box(lon, lat, buffer_m: float = 1000.0, radius: float = MERCATOR_RA
 
 # ---------------------------------------------------------------- geodesic offsets on an ellipsoid
 
-def _meridian_radius(phi: Column, a: float, e2: float) -> Column:
-    s = F.sin(phi)
-    return F.lit(a * (1 - e2)) / F.pow(F.lit(1.0) - F.lit(e2) * s * s, 1.5)
+GEODESIC_STEPS = 6
 
 
-def _normal_radius(phi: Column, a: float, e2: float) -> Column:
-    s = F.sin(phi)
-    return F.lit(a) / F.sqrt(F.lit(1.0) - F.lit(e2) * s * s)
+def geodesic_destination(lon, lat, bearing: float, distance_m: float, a: float = WGS84_A, f: float = WGS84_F) -> tuple[Column, Column]:
+    """Longitude and latitude (degrees) reached from a point along the geodesic that leaves at ``bearing`` (degrees).
+
+    Vincenty's direct solution on the ellipsoid (Survey Review 23, 1975), right to about a millimetre.  Its angular
+    distance settles within a few steps at any length.
+    """
+    start, sin_1, cos_1 = F.radians(_c(lat)), math.sin(math.radians(bearing)), math.cos(math.radians(bearing))
+    flat = F.atan((1 - f) * F.tan(start))
+    sin_u, cos_u = F.sin(flat), F.cos(flat)
+    sin_a = cos_u * sin_1
+    cos2_a = 1 - sin_a * sin_a
+    u2 = cos2_a * (1 / (1 - f) ** 2 - 1)
+    big_a = 1 + u2 / 16384 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2)))
+    big_b = u2 / 1024 * (256 + u2 * (-128 + u2 * (74 - 47 * u2)))
+    first = F.atan2(F.tan(flat), F.lit(cos_1))
+    even = F.lit(distance_m / (a * (1 - f))) / big_a
+
+    def step(sigma: Column, _: Column) -> Column:
+        middle = F.cos(2 * first + sigma)
+        inner = F.cos(sigma) * (2 * middle * middle - 1) - big_b / 6 * middle * (4 * F.sin(sigma) * F.sin(sigma) - 3) * (4 * middle * middle - 3)
+        return even + big_b * F.sin(sigma) * (middle + big_b / 4 * inner)
+
+    def destination(sigma: Column) -> Column:
+        sin_s, cos_s, middle = F.sin(sigma), F.cos(sigma), F.cos(2 * first + sigma)
+        end = F.atan2(sin_u * cos_s + cos_u * sin_s * cos_1, (1 - f) * F.hypot(sin_a, sin_u * sin_s - cos_u * cos_s * cos_1))
+        c = f / 16 * cos2_a * (4 + f * (4 - 3 * cos2_a))
+        away = F.atan2(sin_s * sin_1, cos_u * cos_s - sin_u * sin_s * cos_1)
+        away = away - (1 - c) * f * sin_a * (sigma + c * sin_s * (middle + c * cos_s * (2 * middle * middle - 1)))
+        return F.struct((_c(lon) + F.degrees(away)).alias("lon"), F.degrees(end).alias("lat"))
+
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(GEODESIC_STEPS)), even, step, destination)
+    return found["lon"], found["lat"]
 
 
 def geodesic_box(lon, lat, distance_m: float = 50_000.0, a: float = WGS84_A, f: float = WGS84_F) -> dict[str, Column]:
-    """Latitudes reached going due south/north and longitudes going due west/east by ``distance_m``.
-
-    North/south: along the meridian, using the meridional radius of curvature
-    at the mid-latitude of the move (one refinement step).  East/west: the
-    great-circle destination on the sphere osculating the ellipsoid in the
-    prime vertical at the start (radius N), which is exact in direction at the
-    start and within a few parts per ten thousand of the ellipsoidal geodesic
-    over tens of kilometres.
-    """
-    e2 = f * (2 - f)
-    phi = F.radians(_c(lat))
-    lam = F.radians(_c(lon))
-    d = F.lit(distance_m)
-
-    def meridian_step(sign: float) -> Column:
-        first = d / _meridian_radius(phi, a, e2)
-        mid = phi + F.lit(sign * 0.5) * first
-        return phi + F.lit(sign) * d / _meridian_radius(mid, a, e2)
-
-    delta = d / _normal_radius(phi, a, e2)
-    phi2 = F.asin(F.sin(phi) * F.cos(delta))
-    dlam = F.atan2(F.sin(delta) * F.cos(phi), F.cos(delta) - F.sin(phi) * F.sin(phi2))
-    return {
-        "min_lon": F.degrees(lam - dlam),
-        "min_lat": F.degrees(meridian_step(-1.0)),
-        "max_lon": F.degrees(lam + dlam),
-        "max_lat": F.degrees(meridian_step(1.0)),
-    }
+    """Latitudes reached going due south and north, and longitudes going due west and east, by ``distance_m``."""
+    (_, south), (west, _), (_, north), (east, _) = (geodesic_destination(lon, lat, b, distance_m, a, f) for b in (180, 270, 0, 90))
+    return {"min_lon": west, "min_lat": south, "max_lon": east, "max_lat": north}
 
 
 # ---------------------------------------------------------------- Lambert conformal conic (2SP)

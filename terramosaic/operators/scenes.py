@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import mercator_box, mercator_xy, parse_iso_date, utc_date
+from ..functions.polygon import area_in_box
 
 SCENE_COLS = ["scene_id", "ts", "platform", "min_lon", "min_lat", "max_lon", "max_lat", "cloud_cover"]
 
@@ -162,8 +163,8 @@ def sample_boxes(samples: DataFrame, buffer_m: float = 1000.0) -> DataFrame:
 
 
 def scene_candidates(samples: DataFrame, scenes: DataFrame, buffer_m: float = 1000.0, window_days: int = 15,
-                     max_cloud: float = 25.0, cell_deg: float = 1.0) -> DataFrame:
-    """Sentinel-2 scenes under ``max_cloud`` within the date window whose box meets the sample box.
+                     max_cloud: float | None = 25.0, cell_deg: float = 1.0) -> DataFrame:
+    """Sentinel-2 scenes under ``max_cloud`` (None: all) within the date window whose box meets the sample box.
 
     ``contains`` flags scenes whose box contains the whole sample box.
     """
@@ -172,8 +173,9 @@ def scene_candidates(samples: DataFrame, scenes: DataFrame, buffer_m: float = 10
     boxes = _with_time_buckets(boxes, window_days)
     boxes = (boxes.withColumn("_cx", F.explode(_cells(F.col("s_min_lon"), F.col("s_max_lon"), cell_deg)))
              .withColumn("_cy", F.explode(_cells(F.col("s_min_lat"), F.col("s_max_lat"), cell_deg))))
+    clear = F.lit(True) if max_cloud is None else F.col("cloud_cover") < F.lit(max_cloud)
     sc = (unique_scenes(scenes)
-          .where(is_sentinel2(F.col("platform")) & (F.col("cloud_cover") < F.lit(max_cloud)))
+          .where(is_sentinel2(F.col("platform")) & clear)
           .select(*SCENE_COLS)
           .withColumn("_day", utc_date("ts")))
     sc = scene_cells(sc.withColumn("_tb", _day_bucket(F.col("_day"), width)), cell_deg)
@@ -222,6 +224,24 @@ def sample_images(samples: DataFrame, scenes: DataFrame, pixels: DataFrame, buff
     return found.dropDuplicates(["uid", "wx", "wy"]).select("uid", "scene_id", "wx", "wy", "red", "green", "blue")
 
 
+def scene_coverage(samples: DataFrame, scenes: DataFrame, buffer_m: float = 1000.0, window_days: int = 15) -> DataFrame:
+    """How much of each sample's box a scene really imaged: uid, scene_id, ts, cloud_cover, covered (0 to 1).
+
+    ``scenes`` has a ``footprint``: rings of (lon, lat), the first the outer boundary, the others holes.  Candidates are
+    scenes of the date window whose bounding box contains the sample box; their footprint may still miss it.
+    """
+    known = scenes.where(F.col("footprint").isNotNull())
+    found = (scene_candidates(samples, known, buffer_m, window_days, None).where("contains")
+             .join(known.select("scene_id", "footprint"), "scene_id").join(sample_boxes(samples, buffer_m), "uid"))
+    box = {k: F.col(f"s_{k}") for k in ("min_lon", "min_lat", "max_lon", "max_lat")}
+    areas = F.transform("footprint", lambda ring: area_in_box(F.transform(ring, lambda p: F.struct(p[0].alias("x"), p[1].alias("y"))), box))
+    # The outer ring's area counts twice here, as it is also taken off with the holes.
+    imaged = 2 * F.try_element_at("_areas", F.lit(1)) - F.aggregate("_areas", F.lit(0.0), lambda total, area: total + area)
+    share = imaged / ((box["max_lon"] - box["min_lon"]) * (box["max_lat"] - box["min_lat"]))
+    return found.withColumn("_areas", areas).select(
+        "uid", "scene_id", "ts", "cloud_cover", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.coalesce(share, F.lit(0.0)))).alias("covered"))
+
+
 def scene_match_rate(samples: DataFrame, scenes: DataFrame, buffer_m: float = 1000.0, window_days: int = 15,
                      max_cloud: float = 25.0, cell_deg: float = 1.0) -> DataFrame:
     """Samples matched at each stage: all, any containing scene, a candidate, a chosen (containing) candidate."""

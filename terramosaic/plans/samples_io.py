@@ -103,3 +103,9 @@ def run_ingest_catalog_items(spark: SparkSession, data_dir: str) -> DataFrame:
     usable, broken = set_broken_apart(parse_items(S.read_table(spark, data_dir, "catalog_items")), work_path(spark, "catalog-items"))
     log.info("catalog entries usable: %d, broken: %d", usable.count(), broken.count())
     return latest_scenes(usable)
+
+
+def run_sample_scene_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each sample's surroundings every candidate scene really imaged, by its true footprint."""
+    scenes = write_table(run_ingest_catalog_items(spark, data_dir), work_path(spark, "catalog-scenes"))
+    return Z.scene_coverage(S.read_samples_table(spark, data_dir), scenes)
