@@ -11,20 +11,21 @@ from terramosaic.llm.staging import Stage, keep_rows, text_hash
 
 BUCKET_ROWS = 1_000_000
 SPARE_DEPTH = 2
+SHARES = 16
 
 
-def _directory(entries: DataFrame, bucket_rows: int) -> tuple[DataFrame, int]:
+def _directory(hashes: DataFrame, bucket_rows: int) -> tuple[DataFrame, int]:
     """Directory of the index: which bucket owns each cell (the leading bits of the hash).
 
     The directory starts with one bucket and doubles: a bucket over ``bucket_rows`` splits on the next bit of
     the hash.  The limit is lower where it would leave some of the session's shuffle partitions without a
     bucket.  Returns (``_cell``, ``bucket``) rows and the number of leading bits that make a cell.
     """
-    rows = max(1, entries.count())
-    owners = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = max(1, hashes.count())
+    owners = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket_rows = max(1, min(bucket_rows, rows // owners))
     depth = math.ceil(math.log2(max(1, rows / bucket_rows))) + SPARE_DEPTH
-    cells = entries.groupBy(_cell(depth)).agg(F.count(F.lit(1)).alias("_rows"))
+    cells = hashes.groupBy(_cell(depth)).agg(F.count(F.lit(1)).alias("_rows"))
     levels = (cells.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(depth))))
               .withColumn("_prefix", F.expr(f"shiftrightunsigned(_cell, {depth} - _level)")))
     fitting = (levels.groupBy("_level", "_prefix").agg(F.sum("_rows").alias("_rows"))
@@ -42,21 +43,21 @@ def _cell(depth: int):
 def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text", bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Index of the different texts of ``docs``, written to the shared checkpoint folder.
 
-    One entry per text: ``_hash`` (64 bits), ``text_sha256``, ``keep_id`` (the largest key) and
-    ``group_size``.  Texts are grouped by their bytes, copies are counted before the shuffle.  Each bucket of
-    the directory is one folder, written by one task in hash order, so texts that share a hash lie next to
-    each other as a chain, told apart by their digest.
+    One entry per text: ``_hash`` (64 bits), ``text_sha256``, ``keep_id`` (the largest key) and ``group_size``.
+
+    Copies are first reduced to ``SHARES`` entries at most, so a very common text doesn't meet in one task.  Each
+    entry goes to the task that owns its bucket, a range of hashes.  There entries that share a hash form a chain, which
+    their bytes tell apart: equal texts become one entry, which names the row that stays.  Each bucket is written
+    as one folder.
     """
-    texts = (docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-             .groupBy("_text").agg(F.max("_key").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
-    entries = Stage(texts.select(text_hash("_text").alias("_hash"), F.sha2("_text", 256).alias("text_sha256"),
-                                 "keep_id", "group_size"), "exact-entries")
-    directory, depth = _directory(entries.rows, bucket_rows)
-    owned = (entries.rows.withColumn("_cell", _cell(depth)).join(directory, "_cell").drop("_cell")
-             .repartition("bucket").sortWithinPartitions("bucket", "_hash", "text_sha256"))
-    index = Stage(owned, "exact-index", partition_by="bucket")
-    entries.drop()
-    return index.rows
+    rows = docs.select(F.col(key).alias("_key"), text_hash(text).alias("_hash"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    directory, depth = _directory(rows.select("_hash"), bucket_rows)
+    reduced = (rows.groupBy(F.pmod(F.xxhash64("_key"), F.lit(SHARES)).alias("_share"), "_hash", "_text")
+               .agg(F.max("_key").alias("_key"), F.count(F.lit(1)).alias("_rows")))
+    owned = reduced.withColumn("_cell", _cell(depth)).join(directory, "_cell").drop("_cell", "_share").repartition("bucket")
+    chains = owned.groupBy("bucket", "_hash", "_text").agg(F.max("_key").alias("keep_id"), F.sum("_rows").alias("group_size"))
+    entries = chains.select("_hash", F.sha2("_text", 256).alias("text_sha256"), "keep_id", "group_size", "bucket")
+    return Stage(entries, "exact-index", partition_by="bucket").rows
 
 
 def label_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", bucket_rows: int = BUCKET_ROWS) -> DataFrame:

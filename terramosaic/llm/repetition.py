@@ -29,6 +29,13 @@ def _code_points(text: bytes) -> int:
     return int(np.count_nonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80))
 
 
+def _word_lengths(words: list[bytes]) -> np.ndarray:
+    """Code points of each word."""
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+    starts = np.append(0, ends[:-1])
+    return np.add.reduceat((np.frombuffer(b"".join(words), np.uint8) & 0xC0 != 0x80).astype(np.int64), starts)
+
+
 def _scrambled(ids: np.ndarray) -> np.ndarray:
     """A well-mixed 64-bit value for each small integer."""
     x = (ids.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
@@ -75,7 +82,7 @@ def measure(text: bytes) -> tuple[list[int], list[float]]:
 
     number: dict[bytes, int] = {}
     ids = np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, n)
-    lengths = np.fromiter(map(len, words), np.int64, n)
+    lengths = _word_lengths(list(number))[ids]
     pairs = np.unique(ids[:-1] * len(number) + ids[1:], return_inverse=True)[1]
     _, which, times = np.unique(pairs[:-1] * len(number) + ids[2:], return_inverse=True, return_counts=True)
     counts[4] = int(_covered(np.flatnonzero(times[which] > 1), REPEAT_WINDOW, n).sum())

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from terramosaic.llm import exact_dedup, jobs, simhash
 from tests.compare import assert_same
@@ -65,6 +66,14 @@ def test_exact_copies_keep_the_largest_key(spark):
         assert (row.keep_id, row.group_size, row.kept) == (keep, len(same), doc_id == keep)
 
 
+def test_texts_that_share_a_hash_are_told_apart_by_their_bytes(spark, monkeypatch):
+    rows = [(i, f"text {i % 7}" + " " * (i % 2), "x", "en") for i in range(60)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    monkeypatch.setattr(exact_dedup, "text_hash", lambda _: F.length(F.lit("all alike")).cast("long"))
+    got = {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.label_copies(table, bucket_rows=5).collect()}
+    assert got == {i: (max(j for j, u, *_ in rows if u == t), sum(u == t for _, u, *_ in rows)) for i, t, *_ in rows}
+
+
 def test_dropping_copies_leaves_each_text_once(spark):
     rows = _rows()
     left = exact_dedup.drop_copies(spark.createDataFrame(rows, SCHEMA), bucket_rows=3)

@@ -37,8 +37,8 @@ def test_repetition_measures_match_a_plain_count():
                 if (gram := tuple(words[i:i + n])) in seen:
                     covered.update(range(i, i + n))
                 seen.add(gram)
-            total = sum(len(w.encode()) for w in words)
-            assert share == pytest.approx(sum(len(words[i].encode()) for i in covered) / max(1, total))
+            total = sum(map(len, words))
+            assert share == pytest.approx(sum(len(words[i]) for i in covered) / max(1, total))
 
 
 def test_repetition_verdicts(spark):
