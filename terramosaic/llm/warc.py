@@ -18,6 +18,8 @@ from terramosaic.llm.staging import Stage
 from terramosaic.session import work_path
 
 MIN_REVISIT_BYTES = 100
+ARCHIVE_RECORDS = 10_000
+MERGE_ROWS = 200_000
 CRAWL_START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_END = "\r\n\r\n"
@@ -25,9 +27,12 @@ CAPTURES = ("page_id long, payload_bytes long, payload_digest string, record_typ
             "url_key string, captured string, archive string, record_offset long")
 
 
-def write_archives(pages: DataFrame, path: str, crawl_start: datetime = CRAWL_START) -> None:
+def write_archives(pages: DataFrame, path: str, crawl_start: datetime = CRAWL_START,
+                   archive_records: int = ARCHIVE_RECORDS) -> None:
     """Write one record for each row of ``pages`` (``page_id``, ``url``, ``html``) to gzipped archives under ``path``.
 
+    An archive holds at most ``archive_records`` records, so that one task can read it back whole.
+
     Of pages with equal payloads of at least 100 bytes, the one with the smallest id is a response and the
     others are revisits that name it, without a body.  Null html is an empty payload.  Rows that repeat the
     smallest id stay responses, as do rows without an id.  Pages carry no time, so page n counts as captured n
@@ -61,7 +66,7 @@ def write_archives(pages: DataFrame, path: str, crawl_start: datetime = CRAWL_ST
         F.concat(F.lit("Content-Length: "), F.octet_length(F.col("_block"))))
     (rows.join(first.rows, "_digest", "left").withColumns({"_again": again, "_http": http})
      .withColumn("_block", block).select(F.concat(headers, F.lit(RECORD_END), F.col("_block")).alias("value"))
-     .write.option("lineSep", RECORD_END).option("compression", "gzip").text(path))
+     .write.option("lineSep", RECORD_END).option("compression", "gzip").option("maxRecordsPerFile", archive_records).text(path))
     first.drop()
 
 
@@ -163,12 +168,13 @@ _TYPES = [pa.int64() if c.endswith("long") else pa.string() for c in CAPTURES.sp
 _EMPTY = pa.RecordBatch.from_arrays([pa.array([], t) for t in _TYPES], _NAMES)
 
 
-def merged_index(runs: DataFrame) -> DataFrame:
+def merged_index(runs: DataFrame, merge_rows: int = MERGE_ROWS) -> DataFrame:
     """The captures of all runs in global order of URL key, time and page id.
 
     Keys are dealt out by range, so the partitions follow each other and a URL with very many captures is
-    spread by time.  Each task gets a slice of every run and merges the slices; a place where the order falls
-    begins a new slice.
+    spread by time, equal captures by their place in the archives.  There are as many ranges as keep each near
+    ``merge_rows`` captures, which is what a task holds.  It gets a slice of every run and merges the slices; a
+    place where the order falls begins a new slice.
     """
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(parts, _EMPTY.schema)
@@ -179,12 +185,14 @@ def merged_index(runs: DataFrame) -> DataFrame:
         starts = [0, *(i for i in range(1, len(keys)) if keys[i] < keys[i - 1])]
         yield from table.take(pa.array(merge_order(keys, starts))).to_batches(10_000)
 
-    return runs.repartitionByRange("url_key", "captured", "page_id").mapInArrow(batches, CAPTURES)
+    ranges = max(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-runs.count() // merge_rows))
+    return (runs.repartitionByRange(ranges, "url_key", "captured", "page_id", "archive", "record_offset")
+            .mapInArrow(batches, CAPTURES))
 
 
-def archive_pages(pages: DataFrame) -> DataFrame:
+def archive_pages(pages: DataFrame, archive_records: int = ARCHIVE_RECORDS, merge_rows: int = MERGE_ROWS) -> DataFrame:
     """Archive ``pages`` in the shared checkpoint folder, read the archives back and return the capture index."""
     spark = pages.sparkSession
     path = work_path(spark, "archives")
-    write_archives(pages, path)
-    return merged_index(Stage(capture_runs(spark, path), "capture-runs").rows)
+    write_archives(pages, path, archive_records=archive_records)
+    return merged_index(Stage(capture_runs(spark, path), "capture-runs").rows, merge_rows)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -38,6 +38,17 @@ def test_archive_of_odd_pages_in_global_order(spark):
     assert warc.archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_small_archives_and_ranges_give_the_same_index(spark, data_root):
+    pages = spark.read.parquet(f"{data_root}/odd/pages.parquet")
+    whole = warc.archive_pages(pages).collect()
+    small = warc.archive_pages(pages, archive_records=7, merge_rows=5)
+    assert small.rdd.getNumPartitions() >= len(whole) / 5
+    found = small.collect()
+    assert max(Counter(r.archive for r in found).values()) <= 7
+    assert [(r.url_key, r.captured, r.page_id) for r in found] == [(r.url_key, r.captured, r.page_id) for r in whole]
+    assert sorted(map(repr, (r[:5] for r in found))) == sorted(map(repr, (r[:5] for r in whole)))
+
+
 def test_loser_tree_merges_any_number_of_runs():
     rng = random.Random(3)
     for runs in range(1, 12):
