@@ -43,7 +43,6 @@ CONTEXT = 24
 
 DOMAIN_END = r"(?i)(\.|[(\[]dot[)\]])\x20?(com|org|net|edu|gov|mil|info|biz|[a-z]{2})$"
 
-FIT_DOCUMENTS = 20_000
 MADE_SPANS = 2_000
 TREES = 20
 DEPTH = 4
@@ -234,23 +233,21 @@ def _surely_not(span: Column) -> Column:
             | ((span["kind"] == "email") & span["value"].rlike("[0-9]$")))
 
 
-def fit(docs: DataFrame, text: str = "text", documents: int = FIT_DOCUMENTS) -> SpanModel | None:
-    """Learn from about ``documents`` texts, chosen by hash, which candidates look like personal data.
+def fit(docs: DataFrame, text: str = "text") -> SpanModel | None:
+    """Learn from all texts which candidates look like personal data.
 
     Whether a candidate in the texts is personal data is not known, so the examples are valid spans, found and
     made up, rewritten into other forms and into look-alikes.  Candidates that can't be personal data are further
     negative examples; all others are left out.  A third of the examples is held back: a kind is accepted from
     the lowest score at which at least 95 % of them are positive.  Returns None where there are no texts.
     """
-    total = docs.count()
-    share = min(1.0, documents / max(1, total))
-    sample = docs.select(F.coalesce(F.col(text), F.lit("")).alias("_text")).where(F.pmod(F.xxhash64("_text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    found = _with_spans(sample, "_text").select(F.xxhash64("_text").alias("text_hash"), F.explode(F.concat(
+    texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    found = _with_spans(texts, "_text").select(F.xxhash64("_text").alias("text_hash"), F.explode(F.concat(
         F.transform("_base", lambda s: F.struct(F.lit(True).alias("valid"), s.alias("span"))),
         F.transform(F.filter("_more", _surely_not), lambda s: F.struct(F.lit(False).alias("valid"), s.alias("span"))))).alias("s")).select(
         F.xxhash64("text_hash", "s.span.start").alias("pick"), "s.valid", "s.span.kind", "s.span.value", "s.span.before", "s.span.after").where("kind != 'ip'")
     found = found.cache()
-    valid = found.where("valid").drop("valid").union(_made_spans(sample, min(total, documents)))
+    valid = found.where("valid").drop("valid").union(_made_spans(texts, docs.count()))
     look_alikes = found.where("NOT valid").select("pick", "kind", F.lit(0.0).alias("label"), F.struct("value", "before", "after").alias("span"))
     rows = _rewritten(valid).union(look_alikes).select(
         (F.pmod(F.xxhash64("pick", F.lit(1)), F.lit(3)) == 0).alias("held"), "label", "kind", _features(F.col("span")).alias("x")).cache()

@@ -105,7 +105,19 @@ def test_toxicity_fits_one_text_for_each_key(spark, monkeypatch):
     labels = docs.selectExpr("doc_id", "1 AS toxic").distinct()
     monkeypatch.setattr(toxicity, "fit", lambda rows, toxic: len(rows))
     assert toxicity.train(docs, labels) == 301
-    assert toxicity.train(docs, labels, fit_rows=50) == 50
+    monkeypatch.setattr(toxicity, "fit_groups", lambda rows: (rows.count(), rows.rdd.getNumPartitions()))
+    assert toxicity.train(docs, labels, group_rows=50) == (301, 7)
+
+
+def test_toxicity_learns_from_all_groups_of_texts(spark):
+    """Made-up texts; each of 150 insults stands in a few of them only, so a part of the texts doesn't show them all."""
+    rng = random.Random(5)
+    rows = [(i, " ".join([f"w{rng.randrange(500)}" for _ in range(20)] + [f"insult{i % 150}"] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs, docs.select("doc_id", "toxic"), group_rows=500)
+    insults = {text.split()[-1] for _, text, toxic in rows if toxic}
+    assert len(insults) == 75 and min(model.score(f"w1 w2 {word}".encode()) for word in insults) > toxicity.THRESHOLD
+    assert max(model.score(f"w{i} w{i + 1}".encode()) for i in range(400)) < toxicity.THRESHOLD
 
 
 def test_toxicity_without_labels_or_texts(spark):
