@@ -31,17 +31,28 @@ def windows_over(pixels: DataFrame, chips: DataFrame, size: int, overlap: int) -
             .withColumn("y0", starts("y", "_h")).withColumn("x0", starts("x", "_w")).drop("_h", "_w"))
 
 
+def labelled_window_pixels(labels: DataFrame, chips: DataFrame, size: int = 8, overlap: int = 4) -> DataFrame:
+    """The pixels of all windows with a label, each once: those whose series :func:`training_patches` needs."""
+    def along(first: str) -> Column:
+        return F.explode(F.transform(index_range(F.lit(size)), lambda i: F.col(first) + i))
+
+    known = labels.where(F.col("class_dn").between(1, N_CLASSES)).select(*PIXEL_KEYS).distinct()
+    windows = windows_over(known, chips, size, overlap).select(*WINDOW_KEYS).distinct()
+    lines = windows.select("chip_id", "x0", along("y0").alias("y")).distinct()
+    return lines.select("chip_id", "y", along("x0").alias("x")).distinct()
+
+
 def training_patches(series: DataFrame, labels: DataFrame, chips: DataFrame, size: int = 8, overlap: int = 4) -> DataFrame:
     """One row per window with a label: ``chip_id``, ``y0``, ``x0``, ``X`` and ``labels``, both by row and column.
 
     ``X`` holds the series of each pixel, with 0 for missing values and for pixels without observations.  ``labels``
-    holds class ids, null where a pixel has none.  Only pixels of windows with a label are dealt out, and a group is
-    one window, so it has ``size * size`` rows at most.
+    holds class ids, null where a pixel has none.  Series are shuffled once, to their windows.  A group is one window,
+    so it has ``size * size`` series and labels at most.
     """
     known = labels.where(F.col("class_dn").between(1, N_CLASSES)).groupBy(*PIXEL_KEYS).agg((F.max("class_dn") - 1).alias("_label"))
     labelled = windows_over(known, chips, size, overlap)
-    windows = labelled.select(*WINDOW_KEYS).distinct()
-    seen = windows_over(series.select(*PIXEL_KEYS, SERIES), chips, size, overlap).join(windows, WINDOW_KEYS, "left_semi")
+    filled = F.transform(SERIES, lambda step: F.transform(step, lambda v: F.coalesce(v, F.lit(0))))
+    seen = windows_over(series.select(*PIXEL_KEYS, filled.alias(SERIES)), chips, size, overlap)
     place = ((F.col("y") - F.col("y0")) * size + F.col("x") - F.col("x0")).alias("_place")
     rows = (labelled.select(*WINDOW_KEYS, place, "_label", F.lit(None).cast(seen.schema[SERIES].dataType).alias(SERIES))
             .unionByName(seen.select(*WINDOW_KEYS, place, F.lit(None).cast("int").alias("_label"), SERIES)))
@@ -50,14 +61,12 @@ def training_patches(series: DataFrame, labels: DataFrame, chips: DataFrame, siz
         entry = F.when(F.col(name).isNotNull(), F.struct("_place", name))
         return F.map_from_entries(F.collect_list(entry)).alias(name)
 
-    grouped = rows.groupBy(*WINDOW_KEYS).agg(held("_label"), held(SERIES))
+    grouped = rows.groupBy(*WINDOW_KEYS).agg(held("_label"), held(SERIES)).where(F.size("_label") > 0)
     nothing = F.array_repeat(F.array_repeat(F.lit(0), len(BANDS)), N_BINS)
-    filled = F.transform_values(SERIES, lambda _, steps: F.transform(steps, lambda step: F.transform(step, lambda v: F.coalesce(v, F.lit(0)))))
 
     def square(value) -> Column:
         line = index_range(F.lit(size))
         return F.transform(line, lambda i: F.transform(line, lambda j: value(i * size + j)))
 
-    return (grouped.withColumn(SERIES, filled)
-            .select(*WINDOW_KEYS, square(lambda at: F.coalesce(F.try_element_at(SERIES, at), nothing)).alias("X"),
-                    square(lambda at: F.try_element_at("_label", at)).alias("labels")))
+    return grouped.select(*WINDOW_KEYS, square(lambda at: F.coalesce(F.try_element_at(SERIES, at), nothing)).alias("X"),
+                          square(lambda at: F.try_element_at("_label", at)).alias("labels"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import series as R
-from ..operators.image_patches import training_patches
+from ..operators.image_patches import labelled_window_pixels, training_patches
 from ..operators.composite import PIXEL_KEYS, band_normalise_stats
 from ..operators.split import chip_split
 from ..session import work_path
@@ -109,5 +109,6 @@ FROM lines l JOIN split s ON s.chip_id = l.chip_id GROUP BY l.chip_id, y0, x0 HA
 def run_training_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping 8 x 8 patches of series and labels, with the set that their chip belongs to."""
     chips = S.read_chips(spark, data_dir)
-    patches = training_patches(composite_series(spark, data_dir), S.read_label_masks(spark, data_dir), chips)
+    labels = S.read_label_masks(spark, data_dir)
+    patches = training_patches(composite_series(spark, data_dir, labelled_window_pixels(labels, chips)), labels, chips)
     return patches.join(chip_split(chips), "chip_id").select("chip_id", "y0", "x0", "split", "X", "labels")
