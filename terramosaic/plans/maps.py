@@ -74,13 +74,15 @@ def run_sieve_small_patches(spark: SparkSession, data_dir: str, tile: int = 256)
     return K.sieve(K.connected_patches(pixels, tile))
 
 
-def write_class_map(class_pixels: DataFrame, chips: DataFrame, classes: DataFrame, out_dir: str) -> DataFrame:
+def write_class_map(class_pixels: DataFrame, chips: DataFrame, classes: DataFrame, out_dir: str, tile: int = 256) -> DataFrame:
     """Write the class map per chip (partitioned by chip_id), its grid attributes and the colour table.
 
-    Returns the written map joined to its colour table: chip_id, y, x, dn, name, rgba.
+    Pixels are brought together by ``tile x tile`` blocks of a chip, so a chip has at most one file for each of
+    its blocks, not one for each task.  Returns the written map joined to its colour table: chip_id, y, x, dn, name, rgba.
     """
     rows = K.class_map_rows(class_pixels, classes)
-    written = write_table(rows.select("chip_id", "y", "x", "dn"), f"{out_dir}/class_map", partition_by=["chip_id"])
+    blocks = rows.select("chip_id", "y", "x", "dn").repartition("chip_id", F.floor(F.col("y") / tile), F.floor(F.col("x") / tile))
+    written = write_table(blocks, f"{out_dir}/class_map", partition_by=["chip_id"])
     grid = class_pixels.select("chip_id").distinct().join(chips.select("chip_id", "epsg", "transform"), "chip_id")
     write_table(grid, f"{out_dir}/grid")
     colours = write_table(classes.select("dn", "name", "rgba"), f"{out_dir}/colours")

@@ -121,3 +121,12 @@ def test_sieve_job_matches_brute_force_on_scores(spark, sf001):
     assert any(v != grids[c][(y, x)] for (c, y, x), v in expected.items())  # the sieve has specks to remove
     got = {(r["chip_id"], r["y"], r["x"]): r["class_id"] for r in run_sieve_small_patches(spark, sf001).collect()}
     assert got == expected
+
+
+def test_class_map_has_one_file_for_each_block_of_a_chip(spark, sf001, tmp_path):
+    from terramosaic.plans.maps import write_class_map
+    from terramosaic.sources import tables as S
+    made_up = spark.range(6000).selectExpr("concat('chip', id % 6) AS chip_id", "int(id / 6) AS y", "0 AS x", "int(id % 10) AS class_id")
+    written = write_class_map(made_up.repartition(8), S.read_chips(spark, sf001), S.read_classes(spark, sf001), str(tmp_path), tile=500)
+    assert written.count() == 6000
+    assert all(1 <= len(list((tmp_path / f"class_map/chip_id=chip{i}").glob("*.parquet"))) <= 2 for i in range(6))
