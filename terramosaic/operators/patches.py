@@ -19,8 +19,6 @@ patch, so ``patch_y`` / ``patch_x`` fall out of the label directly.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -182,6 +180,7 @@ def sieve(patches: DataFrame, min_size: int = SIEVE_MIN_PIXELS) -> DataFrame:
     is taken, following the chain; a chain that never reaches a patch of
     ``min_size`` or more keeps its own class.  Output: chip_id, y, x, class_id.
     """
+    patches = _materialize(patches, "patches")
     per_patch = patches.groupBy("chip_id", "patch").agg(F.first("class_id").alias("class_id"),
                                                         F.first("size").alias("size"))
     small_px = patches.where(F.col("size") < min_size).select("chip_id", "y", "x", F.col("patch").alias("p"))
@@ -200,19 +199,20 @@ def sieve(patches: DataFrame, min_size: int = SIEVE_MIN_PIXELS) -> DataFrame:
     big = per_patch.where(F.col("size") >= min_size).select(
         "chip_id", F.col("patch").alias("ptr"), F.col("class_id").alias("_final"))
     ptrs = _materialize(small.join(target, ["chip_id", "p"], "inner"), "sieve-ptr")
-    n_small = ptrs.count()
-    rounds = int(math.ceil(math.log2(n_small + 1))) + 1 if n_small else 0
-    for _ in range(rounds):
+    before = None
+    while True:
         hop = ptrs.join(ptrs.select("chip_id", F.col("p").alias("ptr"), F.col("ptr").alias("_pp")),
                         ["chip_id", "ptr"], "left")
         # A pointer to a small patch jumps to that patch's pointer; pointers to big patches stay.
         nxt = hop.select("chip_id", "p", F.coalesce("_pp", "ptr").alias("ptr"),
                          F.col("_pp").isNotNull().alias("_moved"))
         nxt = _materialize(nxt, "sieve-ptr")
-        moved = nxt.where("_moved").limit(1).count()
+        moved = nxt.where("_moved").count()
         ptrs = nxt.drop("_moved")
-        if moved == 0:
+        # Jumps double in length.  When no further pointer has reached a big patch, the rest run in circles of small ones.
+        if moved in (0, before):
             break
+        before = moved
     resolved = ptrs.join(big, ["chip_id", "ptr"], "inner").select("chip_id", F.col("p").alias("patch"), "_final")
     out = patches.join(resolved, ["chip_id", "patch"], "left")
     return out.select("chip_id", "y", "x", F.coalesce("_final", "class_id").cast("int").alias("class_id"))

@@ -8,6 +8,7 @@ from collections import deque
 import pytest
 from pyspark.sql import Row
 
+from terramosaic.operators import patches
 from terramosaic.operators.patches import connected_patches, label_tile, sieve
 
 
@@ -100,6 +101,16 @@ def test_sieve_matches_reference_rule(spark, seed):
             assert got[(chip, y, x)] == v, (chip, y, x)
 
 
+def test_sieve_stops_when_only_circles_are_left(spark, monkeypatch):
+    """300 chips of two small patches that point at each other, and one whose chain of small patches ends at a large one."""
+    written = []
+    monkeypatch.setattr(patches, "_materialize", lambda df, name, write=patches._materialize: written.append(name) or write(df, name))
+    grids = {f"c{i}": [[1, 2]] for i in range(300)} | {"chain": [[3] + [1] * 2 + [2] * 3 + [3] * 4 + [1] * 12]}
+    got = {(r["chip_id"], r["y"], r["x"]): r["class_id"] for r in sieve(connected_patches(frame(spark, grids))).collect()}
+    assert got == {(chip, y, x): v for chip, g in grids.items() for (y, x), v in brute_sieve(g).items()}
+    assert written.count("sieve-ptr") <= 5   # the pointers, two jumps along the chain, one without a change, and one to spare
+
+
 def test_sieve_job_matches_brute_force_on_scores(spark, sf001):
     import os
 
