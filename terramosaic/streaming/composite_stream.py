@@ -30,6 +30,9 @@ from ..sources.tables import PIXEL_OBS
 
 log = logging.getLogger(__name__)
 
+# Observations that a task composites when bins close, on average at most, however many have gathered.
+TASK_ROWS = 1_000_000
+
 OUT_COLS = ["chip_id", "y", "x", "bin", "bin_start", *BANDS]
 FILED = T.StructType([*PIXEL_OBS.fields, T.StructField("bin", T.IntegerType())])
 
@@ -78,7 +81,10 @@ def close_bins(spark: SparkSession, out_dir: str, delay: dt.timedelta | None = N
         bins = {k for k in bins if newest is not None and last + (k + 1) * BIN_DAYS * 86400 <= newest}
     bins = sorted(bins - closed_bins(spark, out_dir))
     if bins:
-        (cloudfree_composite(rows.where(F.col("bin").isin(bins)).select(*PIXEL_OBS.names)).select(*OUT_COLS)
+        rows = rows.where(F.col("bin").isin(bins)).select(*PIXEL_OBS.names)
+        tasks = -(-rows.count() // TASK_ROWS)
+        partitions = tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+        (cloudfree_composite(rows, partitions=partitions).select(*OUT_COLS)
          .write.mode("overwrite").parquet(f"{out_dir}/composites/bins={'-'.join(map(str, bins))}"))
 
 

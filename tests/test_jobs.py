@@ -16,6 +16,7 @@ from terramosaic.session import work_path
 from terramosaic.sources import tables as S
 from terramosaic.sources.storage import VersionedTable
 from terramosaic.streaming.catalog import SCENE_CATALOG_SQL, maintain_catalog
+from terramosaic.streaming import composite_stream
 from terramosaic.streaming.composite_stream import maintain_composites
 from terramosaic.plans.composites import CLOUDFREE_COMPOSITE_SQL
 
@@ -81,6 +82,16 @@ def _feed(spark, df, ts_col, folder, months):
         df.where((F.col(ts_col) >= F.lit(lo)) & (F.col(ts_col) < F.lit(hi))).coalesce(1).write.mode("append").parquet(folder)
 
 
+def test_more_rows_in_closing_bins_give_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(composite_stream, "TASK_ROWS", 100)
+    made_up = spark.range(4000).selectExpr("'A' AS chip_id", "'S' AS scene_id", "int(id) AS x", "0 AS y", "timestamp'2022-01-01' AS ts", "4 AS scl")
+    columns = [f"CAST({f.name if f.name in made_up.columns else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}" for f in S.PIXEL_OBS.fields]
+    made_up.selectExpr(*columns).write.parquet(str(tmp_path / "feed"))
+    result = maintain_composites(spark, str(tmp_path / "feed"), str(tmp_path / "out"))
+    sizes = [r["count"] for r in result.groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 4000 and len(sizes) == 40 and max(sizes) < 200   # the session's 8 partitions would hold 500 each
+
+
 def test_streaming_composite_survives_restart(spark, sf001):
     obs = S.read_pixel_obs(spark, sf001)
     feed = work_path(spark, "feed")
